@@ -46,8 +46,7 @@ def load_raw_layer(
     """
     raw = read_sources(spark, source, fmt=fmt)
     assert_within_limits(raw)
-    for source_name, df in raw.items():
-        warehouse.replace(df, "raw", RAW_TABLE_NAMES[source_name])
+    warehouse.replace_all({RAW_TABLE_NAMES[t]: df for t, df in raw.items()}, "raw")
     return _counts(warehouse, "raw", list(RAW_TABLE_NAMES.values()), "raw.")
 
 
@@ -58,8 +57,7 @@ def raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def build_staging_layer(warehouse: Warehouse) -> DataFrame:
     """Rebuild the seven staging tables from the stored raw layer."""
-    for name, df in staging_layer(raw_tables(warehouse)).items():
-        warehouse.replace(df, "staging", name)
+    warehouse.replace_all(staging_layer(raw_tables(warehouse)), "staging")
     return _counts(warehouse, "staging", STAGING_ORDER, "")
 
 
@@ -69,8 +67,7 @@ def staging_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def build_dimensional_model(warehouse: Warehouse) -> DataFrame:
     """Rebuild the four dimensions and three facts from stored staging."""
-    for name, df in model_layer(staging_tables(warehouse)).items():
-        warehouse.replace(df, "analytics", name)
+    warehouse.replace_all(model_layer(staging_tables(warehouse)), "analytics")
     return _counts(warehouse, "analytics", MODEL_ORDER, "")
 
 
@@ -108,9 +105,7 @@ def run_quality_suite(warehouse: Warehouse) -> QualityReport:
     checks = QualityChecks(
         WarehouseTables(raw_tables(warehouse), staging_tables(warehouse), model_tables(warehouse))
     )
-    profiles = {
-        name: warehouse.replace(df, "quality", name) for name, df in checks.profiles().items()
-    }
+    profiles = warehouse.replace_all(checks.profiles(), "quality")
     summary = warehouse.replace(checks.deviations(), "quality", "check_summary")
     return QualityReport(summary, profiles)
 
@@ -119,7 +114,6 @@ def publish_report_datasets(warehouse: Warehouse) -> DataFrame:
     """Compute the sixteen report datasets from the stored model, replace
     each report table, and return ``report_name, row_count``."""
     model = stored_model(warehouse)
-    for name, build in REPORTS.items():
-        warehouse.replace(build(model), "reports", name)
+    warehouse.replace_all({name: build(model) for name, build in REPORTS.items()}, "reports")
     counts = row_counts({n: warehouse.table("reports", n) for n in REPORTS})
     return counts.withColumnRenamed("table_name", "report_name")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,23 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], layer: str, parallelism: int = 8
+    ) -> dict[str, DataFrame]:
+        """Replace several independent tables of one layer.
+
+        Each write is its own Spark job; submitting them from a few driver
+        threads lets the scheduler run them side by side, so small tables
+        do not leave most of the cluster idle.  The first failure is raised
+        after all writes have finished.
+        """
+        workers = max(1, min(parallelism, len(tables)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {
+                name: pool.submit(self.replace, df, layer, name) for name, df in tables.items()
+            }
+            return {name: future.result() for name, future in futures.items()}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, taken from ``spark.checkpoint.dir``.

@@ -92,26 +92,39 @@ def order_changes(
         order_rows, items, priced, cents = [], 0, 0, 0
     before = _contribution(order_rows, items, priced, cents)
     for pdf in batches:
-        o = pdf[pdf["kind"] == "o"]
-        order_rows += [
-            (None if pd.isna(d) else d, bool(c) if not pd.isna(c) else False)
-            for d, c in zip(o["purchase_date"], o["completed"])
-        ]
-        i = pdf[pdf["kind"] == "i"]
-        items += len(i)
-        priced += int(i["price_cents"].notna().sum())
-        cents += int(i["price_cents"].fillna(0).sum())
+        is_order = (pdf["kind"] == "o").to_numpy()
+        if is_order.any():
+            days = pdf["purchase_date"].to_numpy()[is_order]
+            done = pdf["completed"].to_numpy()[is_order]
+            order_rows += [
+                (d if isinstance(d, str) else None, c is True or c == 1)
+                for d, c in zip(days.tolist(), done.tolist())
+            ]
+        if not is_order.all():
+            prices = pdf["price_cents"].to_numpy(dtype="float64", na_value=float("nan"))[~is_order]
+            known = prices[prices == prices]
+            items += len(prices)
+            priced += len(known)
+            cents += int(known.sum())
     state.update((json.dumps(order_rows), items, priced, cents))
     after = _contribution(order_rows, items, priced, cents)
-    changes = []
+    days, columns = [], ([], [], [], [])
     for day in set(before) | set(after):
         b, a = before.get(day, (0, 0, 0, 0)), after.get(day, (0, 0, 0, 0))
-        delta = tuple(x - y for x, y in zip(a, b))
+        delta = [x - y for x, y in zip(a, b)]
         if any(delta):
-            changes.append((day, *delta))
+            days.append(day)
+            for column, value in zip(columns, delta):
+                column.append(value)
     yield pd.DataFrame(
-        changes, columns=["purchase_date", "revenue_cents", "priced_items", "items", "orders"]
-    ).astype({"revenue_cents": "int64", "priced_items": "int64", "items": "int64", "orders": "int64"})
+        {
+            "purchase_date": pd.Series(days, dtype="object"),
+            "revenue_cents": pd.Series(columns[0], dtype="int64"),
+            "priced_items": pd.Series(columns[1], dtype="int64"),
+            "items": pd.Series(columns[2], dtype="int64"),
+            "orders": pd.Series(columns[3], dtype="int64"),
+        }
+    )
 
 
 def daily_from_changes(changes: DataFrame) -> DataFrame:
