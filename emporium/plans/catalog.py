@@ -17,7 +17,7 @@ from emporium.operators import model as model_ops
 from emporium.operators.slicing import evaluate
 from emporium.plans import analyses, reports
 from emporium.plans import warehouse as wh
-from emporium.plans.layers import Layers
+from emporium.plans.layers import read_layers
 from emporium.plans.quality import QualityChecks, WarehouseTables
 from emporium.sources.raw import read_sources, schema_violations
 from emporium.sources.schemas import TEXT_LIMITS
@@ -27,12 +27,12 @@ from emporium.streaming.daily_sales import run_daily_completed_sales
 
 
 def _checks(spark: SparkSession, source: str) -> QualityChecks:
-    layers = Layers(spark, source)
+    layers = read_layers(spark, source)
     return QualityChecks(WarehouseTables(layers.raw, layers.staging, layers.tables))
 
 
 def _model(spark: SparkSession, source: str):
-    return Layers(spark, source).model
+    return read_layers(spark, source).model
 
 
 def _loaded_warehouse(spark: SparkSession, source: str) -> Warehouse:
@@ -93,70 +93,70 @@ def stream_daily_review_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stg_customers(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["customers"]
+    return read_layers(spark, source).staging["customers"]
 
 
 def stg_sellers(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["sellers"]
+    return read_layers(spark, source).staging["sellers"]
 
 
 def stg_products(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["products"]
+    return read_layers(spark, source).staging["products"]
 
 
 def stg_order_items(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["order_items"]
+    return read_layers(spark, source).staging["order_items"]
 
 
 def stg_order_payments(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["order_payments"]
+    return read_layers(spark, source).staging["order_payments"]
 
 
 def stg_order_reviews(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["order_reviews"]
+    return read_layers(spark, source).staging["order_reviews"]
 
 
 def stg_orders(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).staging["orders"]
+    return read_layers(spark, source).staging["orders"]
 
 
 # ------------------------------------------------------------------- model
 
 
 def dim_customer(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["dim_customer"]
+    return read_layers(spark, source).tables["dim_customer"]
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["dim_product"]
+    return read_layers(spark, source).tables["dim_product"]
 
 
 def dim_seller(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["dim_seller"]
+    return read_layers(spark, source).tables["dim_seller"]
 
 
 def dim_date(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["dim_date"]
+    return read_layers(spark, source).tables["dim_date"]
 
 
 def latest_review_per_order(spark: SparkSession, source: str) -> DataFrame:
-    return model_ops.latest_review_per_order(Layers(spark, source).staging["order_reviews"])
+    return model_ops.latest_review_per_order(read_layers(spark, source).staging["order_reviews"])
 
 
 def fact_sales(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["fact_sales"]
+    return read_layers(spark, source).tables["fact_sales"]
 
 
 def fact_order_payment(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["fact_order_payment"]
+    return read_layers(spark, source).tables["fact_order_payment"]
 
 
 def fact_reviews(spark: SparkSession, source: str) -> DataFrame:
-    return Layers(spark, source).tables["fact_reviews"]
+    return read_layers(spark, source).tables["fact_reviews"]
 
 
 def sales_customer_identity(spark: SparkSession, source: str) -> DataFrame:
-    tables = Layers(spark, source).tables
+    tables = read_layers(spark, source).tables
     return model_ops.sales_customer_identity(tables["fact_sales"], tables["dim_customer"])
 
 
@@ -426,7 +426,7 @@ def customer_cohort_retention(spark, source):
 
 
 def seller_shipping_sla(spark, source):
-    return analyses.seller_shipping_sla(Layers(spark, source).staging)
+    return analyses.seller_shipping_sla(read_layers(spark, source).staging)
 
 
 def approx_unique_customers_by_state(spark, source):
@@ -434,5 +434,5 @@ def approx_unique_customers_by_state(spark, source):
 
 
 def approx_delivery_days_quantiles(spark, source):
-    layers = Layers(spark, source)
+    layers = read_layers(spark, source)
     return analyses.approx_delivery_days_quantiles(layers.model, layers.staging)

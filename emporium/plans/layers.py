@@ -31,9 +31,9 @@ class Layers:
     """Raw, staging and model DataFrames for one source location, built on
     first use."""
 
-    def __init__(self, spark: SparkSession, source: str | Mapping[str, str], fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame]):
         self.spark = spark
-        self.raw = read_sources(spark, source, fmt=fmt)
+        self.raw = dict(raw)
         self._staging: dict[str, DataFrame] | None = None
         self._model: dict[str, DataFrame] | None = None
 
@@ -54,5 +54,8 @@ class Layers:
         return Model.from_tables(self.tables)
 
 
-def layers(spark: SparkSession, source: str | Mapping[str, str]) -> Layers:
-    return Layers(spark, source)
+def read_layers(
+    spark: SparkSession, source: str | Mapping[str, str], fmt: str = "parquet"
+) -> Layers:
+    """Layers over the raw exports stored at ``source``."""
+    return Layers(spark, read_sources(spark, source, fmt=fmt))
