@@ -22,22 +22,37 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_join(fact: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+# Rows whose lookup key is NULL are spread over this many hash buckets, so
+# even a third of all rows with a NULL key never lands in one task.
+NULL_KEY_SPREAD = 256
+JOIN_KEY = "__join_key"
+
+
+def lookup_join(
+    fact: DataFrame, lookup: DataFrame, key: str, distinct: bool = True
+) -> DataFrame:
     """Left join ``fact`` to ``lookup`` on ``key``.
 
-    Every fact row appears once per matching lookup row, or once with NULL
-    lookup columns when nothing matches.  Fact rows with a NULL key skip the
-    join and are appended with NULL lookup columns.
+    Every fact row appears once per matching lookup row (per *distinct*
+    lookup row when ``distinct``), or once with NULL lookup columns when
+    nothing matches.  The join runs on a derived key: 'k' + key for a real
+    key, and 'n' + a hash bucket of the whole row for a NULL key.  The two
+    ranges never meet, so the result is exact, and NULL keys scatter over
+    the shuffle instead of piling into one task.  The lookup side is
+    partitioned once on the derived key and de-duplicated within that
+    partitioning, so it is shuffled only once.
     """
     extra = [c for c in lookup.columns if c != key]
-    matched = fact.where(F.col(key).isNotNull()).join(
-        lookup.where(F.col(key).isNotNull()), on=key, how="left"
+    real = F.concat(F.lit("k"), F.col(key).cast("string"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(NULL_KEY_SPREAD))
+    left = fact.withColumn(
+        JOIN_KEY,
+        F.when(F.col(key).isNull(), F.concat(F.lit("n"), bucket.cast("string"))).otherwise(real),
     )
-    types = dict(lookup.dtypes)
-    unmatched = fact.where(F.col(key).isNull()).select(
-        *fact.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
-    )
-    return matched.select(*fact.columns, *extra).unionByName(unmatched)
+    right = lookup.where(F.col(key).isNotNull()).select(real.alias(JOIN_KEY), *extra).repartition(JOIN_KEY)
+    if distinct:
+        right = right.dropDuplicates()
+    return left.join(right, on=JOIN_KEY, how="left").select(*fact.columns, *extra)
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -57,9 +72,8 @@ def join_on_groups(
     """
     right_values = [c for c in right.columns if c not in cols]
     if not cols:
-        return left.crossJoin(right.select(*right_values)) if how == "left" else _outer_single(
-            left, right
-        )
+        # Both sides of an ungrouped result are single rows: a proven bound.
+        return left.crossJoin(F.broadcast(right.select(*right_values)))
     r = right.select(*[F.col(c).alias(f"__k_{c}") for c in cols], *right_values)
     cond = F.lit(True)
     for c in cols:
@@ -71,7 +85,3 @@ def join_on_groups(
         keys = [left[c] for c in cols]
     left_values = [left[c] for c in left.columns if c not in cols]
     return joined.select(*keys, *left_values, *[r[c] for c in right_values])
-
-
-def _outer_single(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.crossJoin(right)

@@ -206,7 +206,7 @@ def sales_customer_identity(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
 
     lookup = dim_cust.select("customer_id", "customer_unique_id")
     return lookup_join(
-        fact.select("order_id", "order_item_id", "customer_id"), lookup, "customer_id"
+        fact.select("order_id", "order_item_id", "customer_id"), lookup, "customer_id", distinct=False
     )
 
 

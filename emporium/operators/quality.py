@@ -61,11 +61,11 @@ def scalar(df: DataFrame, expr: Column, alias: str) -> DataFrame:
 
 
 def side_by_side(*rows: DataFrame) -> DataFrame:
-    """Combine one-row results into one row (each side is a single row, so
-    the product is a single row)."""
+    """Combine one-row results into one row.  Each side is a single row, a
+    proven bound, so each is broadcast."""
     out = rows[0]
     for r in rows[1:]:
-        out = out.crossJoin(r)
+        out = out.crossJoin(F.broadcast(r))
     return out
 
 

@@ -128,14 +128,14 @@ class Model:
         if name == PEOPLE:
             people = self.dim_customer.select(
                 "customer_id", F.col("customer_unique_id").alias(PERSON)
-            ).distinct()
+            )
             return lookup_join(self.fact_sales, people, "customer_id")
         raise ValueError(f"unknown fact view {name!r}")
 
     def dimension(self, dim: Dimension, attributes: Sequence[str]) -> DataFrame:
-        """Distinct (key, attributes) pairs of a dimension."""
+        """(key, attributes) rows of a dimension; lookups keep distinct ones."""
         table = getattr(self, dim.table)
-        return table.select(dim.key, *attributes).distinct()
+        return table.select(dim.key, *attributes)
 
 
 # ---------------------------------------------------------------- filters

@@ -40,7 +40,7 @@ def top_sellers_by_revenue(model: Model, k: int = 10) -> DataFrame:
     top = per_seller.orderBy(F.desc("completed_item_revenue"), F.asc("seller_id")).limit(k)
     total = sales.agg(F.sum(F.when(done, F.col("price"))).cast("decimal(38,2)").alias("__total"))
     rank = Window.orderBy(F.desc("completed_item_revenue"), F.asc("seller_id"))
-    return top.crossJoin(total).select(
+    return top.crossJoin(F.broadcast(total)).select(
         F.row_number().over(rank).alias("seller_rank"),
         "seller_id",
         "completed_item_revenue",
@@ -66,9 +66,9 @@ def seller_customer_state_flows(model: Model) -> DataFrame:
     ]
     merged = [F.sum(c).alias(c) for c in ("completed_items", "revenue", "delivered_items", "late_items")]
     step = done.groupBy("seller_id", "customer_id").agg(*parts)
-    customers = model.dim_customer.select("customer_id", "customer_state").distinct()
+    customers = model.dim_customer.select("customer_id", "customer_state")
     step = lookup_join(step, customers, "customer_id").groupBy("seller_id", "customer_state").agg(*merged)
-    sellers = model.dim_seller.select("seller_id", "seller_state").distinct()
+    sellers = model.dim_seller.select("seller_id", "seller_state")
     step = lookup_join(step, sellers, "seller_id").groupBy("seller_state", "customer_state").agg(*merged)
     return step.select(
         "seller_state",
@@ -160,7 +160,7 @@ def approx_unique_customers_by_state(model: Model) -> DataFrame:
     shuffle; a NULL person counts as one value, as in the exact measure.
     """
     people = model.view("people").where(F.col("order_status_group") == "Completed")
-    customers = model.dim_customer.select("customer_id", "customer_state").distinct()
+    customers = model.dim_customer.select("customer_id", "customer_state")
     rows = lookup_join(people.select("customer_id", "__person"), customers, "customer_id")
     person = F.col("__person")
     return rows.groupBy("customer_state").agg(
@@ -177,7 +177,7 @@ def approx_delivery_days_quantiles(model: Model, staging: Mapping[str, DataFrame
     orders = staging["orders"].where(F.col("total_delivery_days").isNotNull()).select(
         "customer_id", "total_delivery_days"
     )
-    customers = model.dim_customer.select("customer_id", "customer_state").distinct()
+    customers = model.dim_customer.select("customer_id", "customer_state")
     rows = lookup_join(orders, customers, "customer_id")
     q = F.percentile_approx(
         F.col("total_delivery_days").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY
