@@ -20,11 +20,37 @@ LAYERS = ("raw", "staging", "analytics", "reports", "quality", "streams")
 
 
 class Warehouse:
-    """Layered table store rooted at ``root`` (any Hadoop-compatible URI)."""
+    """Layered table store rooted at ``root`` (any Hadoop-compatible URI).
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``namespace_prefix`` set, each layer is also a catalog namespace
+    (``{prefix}raw``, ``{prefix}staging``, ...) and every written table is
+    registered there, so SQL users can query ``analytics.fact_sales``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.namespace_prefix = namespace_prefix
+
+    def namespace(self, layer: str) -> str:
+        return f"{self.namespace_prefix or ''}{layer}"
+
+    def create_layers(self, layers: tuple[str, ...] = ("raw", "staging", "analytics")) -> list[str]:
+        """Create the layer namespaces if absent; returns their names."""
+        for layer in layers:
+            self.spark.sql(
+                f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}` "
+                f"LOCATION '{self.root}/{layer}'"
+            )
+        return [self.namespace(layer) for layer in layers]
+
+    def _register(self, layer: str, name: str) -> None:
+        table = f"`{self.namespace(layer)}`.`{name}`"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}`")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(layer, name)}'"
+        )
+        self.spark.sql(f"REFRESH TABLE {table}")
 
     def path(self, layer: str, name: str) -> str:
         if layer not in LAYERS:
@@ -35,6 +61,8 @@ class Warehouse:
         """Write ``df`` as ``layer.name``, replacing any earlier version, and
         return the stored table."""
         df.write.mode("overwrite").parquet(self.path(layer, name))
+        if self.namespace_prefix is not None:
+            self._register(layer, name)
         return self.table(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:

@@ -83,3 +83,13 @@ def test_publish_and_quality_suite_run_on_a_stored_warehouse(spark, sample, scra
     report = wh.run_quality_suite(warehouse)
     assert report.summary.count() == 26
     assert report.profiles["dq_raw_counts"].count() == 7
+
+
+def test_layers_are_catalog_namespaces(spark, sample, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/wh", namespace_prefix="t_")
+    assert warehouse.create_layers() == ["t_raw", "t_staging", "t_analytics"]
+    wh.load_raw_layer(spark, sample, warehouse).collect()
+    wh.refresh_warehouse(warehouse).collect()
+    sales = spark.sql("SELECT count(*) AS n FROM t_analytics.fact_sales").collect()[0].n
+    assert sales == warehouse.table("analytics", "fact_sales").count()
+    assert spark.sql("SELECT count(*) AS n FROM t_raw.orders").collect()[0].n > 0
