@@ -179,3 +179,24 @@ def test_filters_on_values_callables_and_nulls(model):
     b = _one(evaluate(model, ["items_sold"], filters={"order_status": lambda c: F.lower(c) == "delivered"}))
     assert a["items_sold"] == b["items_sold"] == 5
     assert _one(evaluate(model, ["items_sold"], filters={"order_status": None}))["items_sold"] is None
+
+
+def test_restrict_replaces_the_callers_filter_on_its_column(model):
+    from emporium.operators.slicing import restrict
+
+    boleto = restrict("paid_orders", "payment_methods", lambda c: c == "boleto", "boleto")
+    rows = {r.payment_methods: r.paid_orders_restricted for r in
+            evaluate(model, [boleto], by=["payment_methods"]).collect()}
+    assert set(rows.values()) == {1}
+    assert len(rows) == 4
+
+
+def test_count_qualifying_counts_people_by_order_count(model):
+    from emporium.operators.measures import COMPLETED
+    from emporium.operators.slicing import count_qualifying
+
+    any_buyer = count_qualifying(override=COMPLETED, min_orders=1, name="buyers")
+    two_orders = count_qualifying(override=COMPLETED, min_orders=2, name="repeaters")
+    row = _one(evaluate(model, [any_buyer, two_orders, "completed_unique_customers", "repeat_customers"]))
+    assert row["buyers"] == row["completed_unique_customers"] == 3
+    assert row["repeaters"] == row["repeat_customers"] == 1
