@@ -190,3 +190,39 @@ def approx_delivery_days_quantiles(model: Model, staging: Mapping[str, DataFrame
         F.col("q")[0].alias("median_delivery_days"),
         F.col("q")[1].alias("p90_delivery_days"),
     )
+
+
+def category_delivery_performance(model: Model) -> DataFrame:
+    """Late deliveries per English product category, from the sales fact.
+
+    Each order counts once per category it bought from (categories looked
+    up through dim_product; none gives NULL).  delivered_orders and
+    late_orders are distinct orders with a delivery and with a late one;
+    late_order_share is their ratio; average_delivery_days averages the
+    delivered orders' largest delivery-day value, each order once.  Orders
+    are first reduced per (product, order), so a hot product is one row per
+    order by the time it is looked up.
+    """
+    late = F.col("is_late_delivery")
+    per_product_order = model.fact_sales.groupBy("product_id", "order_id").agg(
+        F.max(late.isNotNull().cast("int")).alias("delivered"),
+        F.max((late == 1).cast("int")).alias("late"),
+        F.max(F.when(late.isNotNull(), F.col("total_delivery_days"))).alias("days"),
+    )
+    categories = model.dim_product.select("product_id", "product_category")
+    per_order = lookup_join(per_product_order, categories, "product_id").groupBy(
+        "product_category", "order_id"
+    ).agg(F.max("delivered").alias("delivered"), F.max("late").alias("late"), F.max("days").alias("days"))
+    totals = per_order.groupBy("product_category").agg(
+        count_where(F.col("delivered") == 1).alias("delivered_orders"),
+        count_where(F.col("late") == 1).alias("late_orders"),
+        F.sum(F.when(F.col("delivered") == 1, F.col("days"))).alias("days_total"),
+        count_where((F.col("delivered") == 1) & F.col("days").isNotNull()).alias("days_count"),
+    )
+    return totals.select(
+        "product_category",
+        F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
+        F.col("late_orders").cast("bigint").alias("late_orders"),
+        ratio(F.col("late_orders"), F.col("delivered_orders")).alias("late_order_share"),
+        ratio(F.col("days_total"), F.col("days_count")).alias("average_delivery_days"),
+    )

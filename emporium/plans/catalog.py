@@ -436,3 +436,7 @@ def approx_unique_customers_by_state(spark, source):
 def approx_delivery_days_quantiles(spark, source):
     layers = read_layers(spark, source)
     return analyses.approx_delivery_days_quantiles(layers.model, layers.staging)
+
+
+def category_delivery_performance(spark, source):
+    return analyses.category_delivery_performance(_model(spark, source))
