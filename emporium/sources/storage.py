@@ -8,16 +8,27 @@ written table back, which also cuts the lineage between layers.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("raw", "staging", "analytics", "reports", "quality", "streams")
 
+# Partitioned layout for large warehouses: facts by purchase date, so date
+# filters prune whole folders.
+FACT_LAYOUT: dict[str, tuple[str, ...]] = {
+    "fact_sales": ("purchase_date",),
+    "fact_order_payment": ("purchase_date",),
+    "fact_reviews": ("purchase_date",),
+}
+COLUMN_ORDER_FILE = "_columns"
+
 
 class Warehouse:
     """Layered table store rooted at ``root`` (any Hadoop-compatible URI).
@@ -27,10 +38,19 @@ class Warehouse:
     registered there, so SQL users can query ``analytics.fact_sales``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace_prefix: str | None = None,
+        layout: Mapping[str, Sequence[str]] | None = None,
+        writers_per_partition: int = 4,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace_prefix = namespace_prefix
+        self.layout = dict(layout or {})
+        self.writers_per_partition = writers_per_partition
 
     def namespace(self, layer: str) -> str:
         return f"{self.namespace_prefix or ''}{layer}"
@@ -60,13 +80,32 @@ class Warehouse:
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Write ``df`` as ``layer.name``, replacing any earlier version, and
         return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        path = self.path(layer, name)
+        columns = self.layout.get(name)
+        if columns:
+            # Spread each partition value over a few writers (a hot day is
+            # never one task) and record the column order, since partition
+            # columns come back last.
+            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.writers_per_partition))
+            df.repartition(*[F.col(c) for c in columns], spread).write.mode("overwrite").partitionBy(
+                *columns
+            ).parquet(path)
+            self.spark.createDataFrame([(json.dumps(df.columns),)], "value string").coalesce(1).write.mode(
+                "overwrite"
+            ).text(f"{path}/{COLUMN_ORDER_FILE}")
+        else:
+            df.write.mode("overwrite").parquet(path)
         if self.namespace_prefix is not None:
             self._register(layer, name)
         return self.table(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        path = self.path(layer, name)
+        df = self.spark.read.parquet(path)
+        if self.layout.get(name):
+            order = json.loads(self.spark.read.text(f"{path}/{COLUMN_ORDER_FILE}").first()[0])
+            df = df.select(*order)
+        return df
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], layer: str, parallelism: int = 8

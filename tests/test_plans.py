@@ -93,3 +93,23 @@ def test_layers_are_catalog_namespaces(spark, sample, scratch):
     sales = spark.sql("SELECT count(*) AS n FROM t_analytics.fact_sales").collect()[0].n
     assert sales == warehouse.table("analytics", "fact_sales").count()
     assert spark.sql("SELECT count(*) AS n FROM t_raw.orders").collect()[0].n > 0
+
+
+def test_partitioned_facts_prune_by_purchase_date(spark, sample, scratch):
+    from pyspark.sql import functions as F
+
+    from emporium.sources.storage import FACT_LAYOUT
+
+    plain = Warehouse(spark, f"{scratch}/plain")
+    split = Warehouse(spark, f"{scratch}/split", layout=FACT_LAYOUT)
+    for store in (plain, split):
+        wh.load_raw_layer(spark, sample, store).collect()
+        wh.refresh_warehouse(store).collect()
+    a = split.table("analytics", "fact_sales")
+    b = plain.table("analytics", "fact_sales")
+    assert a.columns == b.columns
+    assert as_bag(a.collect()) == as_bag(b.collect())
+    filtered = a.where(F.year("purchase_date") == 2021)
+    plan = physical_plan(filtered)
+    assert "PartitionFilters: [isnotnull(purchase_date" in plan and "year(purchase_date" in plan
+    assert filtered.count() == b.where(F.year("purchase_date") == 2021).count()
