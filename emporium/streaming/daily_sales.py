@@ -2,144 +2,98 @@
 their items arrive as two independent streams.
 
 Items may arrive before their order or long after it, so no watermark can
-close a day.  Both streams are merged into one stream keyed by order_id; a
-stateful operator (``applyInPandasWithState``) keeps, per order, its order
-rows (purchase date, completed or not) and a running summary of its items
-(row count, priced-row count, price total in cents).  Whenever an order's
-state changes it emits the *change* of that order's contribution to each
-purchase day.  Contributions are exact integers, so they add up in any
-arrival order.
-
-Each micro-batch sums its changes per day into a batch partition of a
-change table, overwriting that partition on a replay, and then rebuilds the
-small per-day result table from all partitions.  A restart from the
-checkpoint therefore never double counts.  State lives in the state store,
-spread across tasks by order_id; nothing is collected on the driver.
+close a day.  The two streams are joined with a stream-stream inner join on
+order_id without a watermark: the join keeps every completed order row and
+every item row in the state store (spread across tasks by order_id) and
+emits each (order row, item row) pair exactly once, whenever the later of
+the two arrives.  Repeated order rows therefore repeat their items, as the
+sales fact does.
+
+One query carries two branches of that join:
+
+* every pair contributes its price (in whole cents), a priced-row count and
+  an item count to its purchase day;
+* pairs de-duplicated on (purchase day, order_id) -- a streaming
+  ``dropDuplicates`` with its own state -- contribute one order each, so an
+  order counts once per day however many items or repeats it has.
+
+Contributions are exact integers, so they add up in any arrival order.  Each
+micro-batch sums its contributions per day into a batch partition of a
+change table (overwritten on a replay) and rebuilds the small per-day result
+table from all partitions, so a restart from the checkpoint never double
+counts.  Everything runs in the JVM; nothing is collected on the driver.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from emporium.operators.staging import order_status_group
+from emporium.operators.staging import COMPLETED, order_status_group
 from emporium.streaming.sources import read_stream
 
-EVENT_COLUMNS = ["order_id", "kind", "purchase_date", "completed", "price_cents"]
-CHANGE_SCHEMA = (
-    "purchase_date string, revenue_cents long, priced_items long, items long, orders long"
-)
-STATE_SCHEMA = "order_rows string, items long, priced_items long, price_cents long"
-
-# The stateful step runs in Python workers; ship its code with each task so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def order_events(orders: DataFrame) -> DataFrame:
-    """Order rows with a known id: purchase day and completion."""
-    return orders.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        F.lit("o").alias("kind"),
-        F.to_date("order_purchase_timestamp").cast("string").alias("purchase_date"),
-        (order_status_group(F.col("order_status")) == "Completed").alias("completed"),
-        F.lit(None).cast("long").alias("price_cents"),
-    )
+CONTRIBUTIONS = ("revenue_cents", "priced_items", "items", "orders")
+
+
+def completed_order_rows(orders: DataFrame) -> DataFrame:
+    """Completed order rows with a known id and their purchase day."""
+    return orders.where(
+        F.col("order_id").isNotNull() & (order_status_group(F.col("order_status")) == COMPLETED)
+    ).select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
 
 
-def item_events(items: DataFrame) -> DataFrame:
-    """Item rows with a known order id: price in whole cents."""
+def item_rows(items: DataFrame) -> DataFrame:
+    """Item rows with a known order id and their price."""
     return items.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        F.lit("i").alias("kind"),
-        F.lit(None).cast("string").alias("purchase_date"),
-        F.lit(None).cast("boolean").alias("completed"),
-        (F.col("price") * 100).cast("long").alias("price_cents"),
+        F.col("order_id").alias("item_order_id"), "price"
+    )
+
+
+def daily_contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per (order row, item row) pair and per new (day, order): integer
+    contributions to a purchase day.  Works on streams and on batches."""
+    pairs = completed_order_rows(orders).join(
+        item_rows(items), F.col("order_id") == F.col("item_order_id"), "inner"
     )
+    zero = F.lit(0).cast("long")
+    per_item = pairs.select(
+        "purchase_date",
+        F.coalesce((F.col("price") * 100).cast("long"), zero).alias("revenue_cents"),
+        F.col("price").isNotNull().cast("long").alias("priced_items"),
+        F.lit(1).cast("long").alias("items"),
+        zero.alias("orders"),
+    )
+    per_order = (
+        pairs.select("purchase_date", "order_id")
+        .dropDuplicates(["purchase_date", "order_id"])
+        .select(
+            "purchase_date",
+            zero.alias("revenue_cents"),
+            zero.alias("priced_items"),
+            zero.alias("items"),
+            F.lit(1).cast("long").alias("orders"),
+        )
+    )
+    return per_item.unionByName(per_order)
 
 
-def _contribution(order_rows, items, priced, cents) -> dict:
-    """Per purchase day: (revenue cents, priced items, items, orders) that
-    one order adds.  Each completed order row repeats the items, as the
-    sales fact does; the order itself counts once per day."""
-    out: dict = {}
-    if items == 0:
-        return out
-    for day, completed in order_rows:
-        if not completed:
-            continue
-        rev, pr, it, _ = out.get(day, (0, 0, 0, 0))
-        out[day] = (rev + cents, pr + priced, it + items, 1)
-    return out
-
-
-def order_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Stateful step per order_id: fold new rows in, emit contribution changes."""
-    if state.exists:
-        rows_json, items, priced, cents = state.get
-        order_rows = [tuple(r) for r in json.loads(rows_json)]
-    else:
-        order_rows, items, priced, cents = [], 0, 0, 0
-    before = _contribution(order_rows, items, priced, cents)
-    for pdf in batches:
-        is_order = (pdf["kind"] == "o").to_numpy()
-        if is_order.any():
-            days = pdf["purchase_date"].to_numpy()[is_order]
-            done = pdf["completed"].to_numpy()[is_order]
-            order_rows += [
-                (d if isinstance(d, str) else None, c is True or c == 1)
-                for d, c in zip(days.tolist(), done.tolist())
-            ]
-        if not is_order.all():
-            prices = pdf["price_cents"].to_numpy(dtype="float64", na_value=float("nan"))[~is_order]
-            known = prices[prices == prices]
-            items += len(prices)
-            priced += len(known)
-            cents += int(known.sum())
-    state.update((json.dumps(order_rows), items, priced, cents))
-    after = _contribution(order_rows, items, priced, cents)
-    days, columns = [], ([], [], [], [])
-    for day in set(before) | set(after):
-        b, a = before.get(day, (0, 0, 0, 0)), after.get(day, (0, 0, 0, 0))
-        delta = [x - y for x, y in zip(a, b)]
-        if any(delta):
-            days.append(day)
-            for column, value in zip(columns, delta):
-                column.append(value)
-    yield pd.DataFrame(
-        {
-            "purchase_date": pd.Series(days, dtype="object"),
-            "revenue_cents": pd.Series(columns[0], dtype="int64"),
-            "priced_items": pd.Series(columns[1], dtype="int64"),
-            "items": pd.Series(columns[2], dtype="int64"),
-            "orders": pd.Series(columns[3], dtype="int64"),
-        }
+def sum_per_day(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("purchase_date").agg(
+        *[F.sum(c).alias(c) for c in CONTRIBUTIONS]
     )
 
 
 def daily_from_changes(changes: DataFrame) -> DataFrame:
-    """The per-day result from accumulated contribution changes."""
-    totals = changes.groupBy("purchase_date").agg(
-        F.sum("revenue_cents").alias("cents"),
-        F.sum("priced_items").alias("priced"),
-        F.sum("items").alias("items"),
-        F.sum("orders").alias("orders"),
-    )
+    """The per-day result from accumulated contributions."""
+    totals = sum_per_day(changes)
     return totals.where(F.col("items") > 0).select(
-        F.col("purchase_date").cast("date").alias("purchase_date"),
+        "purchase_date",
         F.when(
-            F.col("priced") > 0,
-            (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)"),
+            F.col("priced_items") > 0,
+            (F.col("revenue_cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)"),
         ).alias("completed_item_revenue"),
         F.col("orders").cast("bigint").alias("completed_orders"),
         F.col("items").cast("bigint").alias("completed_items_sold"),
@@ -158,22 +112,16 @@ def start_daily_completed_sales(
     ``_checkpoint_sales/`` (progress and state)."""
     orders = read_stream(spark, source, "shop_orders", max_files_per_trigger)
     items = read_stream(spark, source, "order_items", max_files_per_trigger)
-    events = order_events(orders).unionByName(item_events(items))
-    changes = events.groupBy("order_id").applyInPandasWithState(
-        order_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     change_root = f"{folder}/changes"
     result = f"{folder}/daily_completed_sales"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("purchase_date").agg(
-            *[F.sum(c).alias(c) for c in ("revenue_cents", "priced_items", "items", "orders")]
-        )
-        per_day.write.mode("overwrite").parquet(f"{change_root}/batch={batch_id}")
+        sum_per_day(batch).write.mode("overwrite").parquet(f"{change_root}/batch={batch_id}")
         daily_from_changes(spark.read.parquet(change_root)).write.mode("overwrite").parquet(result)
 
     writer = (
-        changes.writeStream.outputMode("append")
+        daily_contributions(orders, items)
+        .writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{folder}/_checkpoint_sales")
     )
