@@ -17,7 +17,7 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas
 READ_ONLY = sorted(
     set(all_reference_sql())
     - {"load_raw_layer", "build_staging_layer", "build_dimensional_model", "refresh_warehouse",
-       "stream_daily_completed_sales", "stream_daily_review_scores"}
+       "stream_daily_completed_sales", "stream_daily_review_scores", "run_quality_suite"}
 )
 
 

@@ -17,6 +17,7 @@ WRITING_JOBS = {
     "refresh_warehouse",
     "stream_daily_completed_sales",
     "stream_daily_review_scores",
+    "run_quality_suite",
 }
 
 
