@@ -113,3 +113,15 @@ def test_partitioned_facts_prune_by_purchase_date(spark, sample, scratch):
     plan = physical_plan(filtered)
     assert "PartitionFilters: [isnotnull(purchase_date" in plan and "year(purchase_date" in plan
     assert filtered.count() == b.where(F.year("purchase_date") == 2021).count()
+
+
+# Windows allowed: per-category aggregates (bounded by the category lookup),
+# the k top sellers, and per-person histories.
+BOUNDED_WINDOWS = {"category_concentration", "top_sellers_by_revenue", "customer_cohort_retention"}
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_windows_only_over_bounded_or_partitioned_rows(spark, sample, name):
+    plan = physical_plan(getattr(catalog, name)(spark, sample))
+    if name not in BOUNDED_WINDOWS:
+        assert "Window [" not in plan and "WindowGroupLimit" not in plan
