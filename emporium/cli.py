@@ -1,6 +1,6 @@
 """Run one job from the command line, e.g. with spark-submit:
 
-    spark-submit --py-files emporium.zip -m emporium.cli monthly_sales_trend \\
+    spark-submit --py-files emporium.zip emporium/cli.py monthly_sales_trend \\
         /data/exports --output /data/reports/monthly_sales_trend
 
 Without ``--output`` the result is printed.
