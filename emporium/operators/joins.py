@@ -38,9 +38,9 @@ def lookup_join(
     nothing matches.  The join runs on a derived key: 'k' + key for a real
     key, and 'n' + a hash bucket of the whole row for a NULL key.  The two
     ranges never meet, so the result is exact, and NULL keys scatter over
-    the shuffle instead of piling into one task.  The lookup side is
-    partitioned once on the derived key and de-duplicated within that
-    partitioning, so it is shuffled only once.
+    the shuffle instead of piling into one task.  Both join inputs are
+    shuffles the planner inserts itself, so adaptive execution can split a
+    hot non-NULL key (a seller with a tenth of all rows) across tasks.
     """
     extra = [c for c in lookup.columns if c != key]
     real = F.concat(F.lit("k"), F.col(key).cast("string"))
@@ -49,7 +49,7 @@ def lookup_join(
         JOIN_KEY,
         F.when(F.col(key).isNull(), F.concat(F.lit("n"), bucket.cast("string"))).otherwise(real),
     )
-    right = lookup.where(F.col(key).isNotNull()).select(real.alias(JOIN_KEY), *extra).repartition(JOIN_KEY)
+    right = lookup.where(F.col(key).isNotNull()).select(real.alias(JOIN_KEY), *extra)
     if distinct:
         right = right.dropDuplicates()
     return left.join(right, on=JOIN_KEY, how="left").select(*fact.columns, *extra)

@@ -125,3 +125,41 @@ def test_windows_only_over_bounded_or_partitioned_rows(spark, sample, name):
     plan = physical_plan(getattr(catalog, name)(spark, sample))
     if name not in BOUNDED_WINDOWS:
         assert "Window [" not in plan and "WindowGroupLimit" not in plan
+
+
+def test_hot_lookup_key_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from emporium.operators.joins import lookup_join
+
+    # Made-up sales: a third of all rows belong to one seller, and the
+    # payload does not compress, so the hot shuffle partition is large.
+    fact = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .otherwise(F.concat(F.lit("s"), (F.col("id") % 5000).cast("string")))
+        .alias("seller_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    sellers = spark.range(5000).select(
+        F.concat(F.lit("s"), F.col("id").cast("string")).alias("seller_id"),
+        (F.col("id") % 7).cast("string").alias("seller_state"),
+    ).union(spark.createDataFrame([("hot", "XX")], "seller_id string, seller_state string"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = lookup_join(fact, sellers, "seller_id")
+        rows = out.collect()
+        assert len(rows) == 60000
+        assert sum(1 for r in rows if r.seller_state == "XX") == 20000
+        assert "SortMergeJoin(skew=true)" in physical_plan(out)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
