@@ -3,8 +3,9 @@
 * :func:`bounded_broadcast` broadcasts a lookup only after checking its row
   count; above the bound the planner (with AQE) picks the strategy.
 * :func:`lookup_join` left-joins a fact to a dimension lookup.  Rows with a
-  NULL key can never match, so they bypass the shuffle instead of piling
-  into one task; hot non-NULL keys are split by AQE's skew-join handling.
+  NULL key can never match, so they are scattered over the shuffle instead
+  of piling into one task; hot non-NULL keys are split by AQE's skew-join
+  handling.
 * :func:`join_on_groups` null-safely joins small aggregated results.
 """
 
