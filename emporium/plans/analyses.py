@@ -226,3 +226,40 @@ def category_delivery_performance(model: Model) -> DataFrame:
         ratio(F.col("late_orders"), F.col("delivered_orders")).alias("late_order_share"),
         ratio(F.col("days_total"), F.col("days_count")).alias("average_delivery_days"),
     )
+
+
+def payment_item_gap_by_month(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """Per purchase month, what customers paid against the value of what
+    they bought (price plus freight), over orders that have both items and
+    payments.
+
+    Items are rolled up per order with map-side combining, then joined with
+    the per-order payment roll-up and the orders on order_id (all three
+    partitioned on it once); months are summed last.  An order repeated in
+    raw data counts once per raw row, as in the facts.
+    """
+    items = staging["order_items"].where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("gross_item_value").alias("item_value")
+    )
+    payments = staging["order_payments"].where(F.col("order_id").isNotNull()).select(
+        "order_id", "total_payment_value"
+    )
+    orders = staging["orders"].select("order_id", year_month(F.col("purchase_date")).alias("year_month"))
+    rows = orders.join(items, on="order_id", how="inner").join(payments, on="order_id", how="inner")
+    paid, bought = F.col("total_payment_value"), F.col("item_value")
+    totals = rows.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(bought).alias("item_value"),
+        F.sum(paid).alias("payment_value"),
+        count_where(paid > bought).alias("overpaid_orders"),
+        count_where(paid < bought).alias("underpaid_orders"),
+    )
+    return totals.select(
+        "year_month",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("item_value").cast("decimal(38,2)").alias("item_value"),
+        F.col("payment_value").cast("decimal(38,2)").alias("payment_value"),
+        (F.col("payment_value") - F.col("item_value")).cast("decimal(38,2)").alias("payment_gap"),
+        F.col("overpaid_orders").cast("bigint").alias("overpaid_orders"),
+        F.col("underpaid_orders").cast("bigint").alias("underpaid_orders"),
+    )

@@ -440,3 +440,7 @@ def approx_delivery_days_quantiles(spark, source):
 
 def category_delivery_performance(spark, source):
     return analyses.category_delivery_performance(_model(spark, source))
+
+
+def payment_item_gap_by_month(spark, source):
+    return analyses.payment_item_gap_by_month(read_layers(spark, source).staging)
