@@ -19,7 +19,7 @@ from emporium.plans import analyses, reports
 from emporium.plans import warehouse as wh
 from emporium.plans.layers import read_layers
 from emporium.plans.quality import QualityChecks, WarehouseTables
-from emporium.sources.raw import read_sources, schema_violations
+from emporium.sources.raw import read_source, read_sources, schema_violations
 from emporium.sources.schemas import TEXT_LIMITS
 from emporium.sources.storage import Warehouse, new_run_folder
 from emporium.streaming.daily_reviews import run_daily_review_scores
@@ -78,6 +78,50 @@ def raw_schema_violations(spark: SparkSession, source: str) -> DataFrame:
     return schema_violations(read_sources(spark, source, tables=list(TEXT_LIMITS)))
 
 
+def _raw(spark: SparkSession, source: str, table: str) -> DataFrame:
+    return read_source(spark, source, table)
+
+
+def raw_category_translation(spark: SparkSession, source: str) -> DataFrame:
+    """The category_translation export under its declared schema."""
+    return _raw(spark, source, "category_translation")
+
+
+def raw_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The customers export under its declared schema."""
+    return _raw(spark, source, "customers")
+
+
+def raw_order_items(spark: SparkSession, source: str) -> DataFrame:
+    """The order_items export under its declared schema."""
+    return _raw(spark, source, "order_items")
+
+
+def raw_order_payments(spark: SparkSession, source: str) -> DataFrame:
+    """The order_payments export under its declared schema."""
+    return _raw(spark, source, "order_payments")
+
+
+def raw_order_reviews(spark: SparkSession, source: str) -> DataFrame:
+    """The order_reviews export under its declared schema."""
+    return _raw(spark, source, "order_reviews")
+
+
+def raw_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The shop_orders export under its declared schema."""
+    return _raw(spark, source, "shop_orders")
+
+
+def raw_products(spark: SparkSession, source: str) -> DataFrame:
+    """The products export under its declared schema."""
+    return _raw(spark, source, "products")
+
+
+def raw_sellers(spark: SparkSession, source: str) -> DataFrame:
+    """The sellers export under its declared schema."""
+    return _raw(spark, source, "sellers")
+
+
 # ---------------------------------------------------------------- streams
 
 
