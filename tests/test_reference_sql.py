@@ -7,6 +7,7 @@ import pytest
 
 from emporium.plans import catalog
 from emporium.reference_sql import all_reference_sql
+from tests.conftest import data_dir
 from tests.helpers import as_bag, duckdb_over
 
 REFERENCE = all_reference_sql()
@@ -40,5 +41,14 @@ def test_writing_job_matches_reference(spark, sample, name):
     _check(spark, sample, name)
 
 
+ODD = data_dir() / "odd"
+
+
+@pytest.mark.skipif(not ODD.exists(), reason="no sample with NULLs and repeated keys")
+@pytest.mark.parametrize("name", sorted(set(REFERENCE) - WRITING_JOBS))
+def test_query_matches_reference_on_nulls_and_repeats(spark, name):
+    _check(spark, str(ODD), name)
+
+
 def test_every_query_with_reference_is_registered():
     assert all(hasattr(catalog, name) for name in REFERENCE)
