@@ -207,162 +207,162 @@ def sales_customer_identity(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------ data quality
 
 
-def dq_raw_counts(spark, source):
+def dq_raw_counts(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_raw_counts()
 
 
-def dq_staging_counts(spark, source):
+def dq_staging_counts(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_staging_counts()
 
 
-def dq_analytics_counts(spark, source):
+def dq_analytics_counts(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_analytics_counts()
 
 
-def dq_dup_customer(spark, source):
+def dq_dup_customer(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_dup_customer()
 
 
-def dq_dup_product(spark, source):
+def dq_dup_product(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_dup_product()
 
 
-def dq_dup_seller(spark, source):
+def dq_dup_seller(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_dup_seller()
 
 
-def dq_dup_date(spark, source):
+def dq_dup_date(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_dup_date()
 
 
-def dq_sales_grain(spark, source):
+def dq_sales_grain(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_sales_grain()
 
 
-def dq_payment_grain(spark, source):
+def dq_payment_grain(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_payment_grain()
 
 
-def dq_review_grain(spark, source):
+def dq_review_grain(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_review_grain()
 
 
-def dq_orphan_rows(spark, source):
+def dq_orphan_rows(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_orphan_rows()
 
 
-def dq_items_raw_vs_staging(spark, source):
+def dq_items_raw_vs_staging(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_items_raw_vs_staging()
 
 
-def dq_items_staging_vs_fact(spark, source):
+def dq_items_staging_vs_fact(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_items_staging_vs_fact()
 
 
-def dq_payments_raw_vs_staging(spark, source):
+def dq_payments_raw_vs_staging(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_payments_raw_vs_staging()
 
 
-def dq_payments_staging_vs_fact(spark, source):
+def dq_payments_staging_vs_fact(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_payments_staging_vs_fact()
 
 
-def dq_revenue_staging_vs_fact(spark, source):
+def dq_revenue_staging_vs_fact(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_revenue_staging_vs_fact()
 
 
-def dq_gross_value(spark, source):
+def dq_gross_value(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_gross_value()
 
 
-def dq_late_flag(spark, source):
+def dq_late_flag(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_late_flag()
 
 
-def dq_delivery_label(spark, source):
+def dq_delivery_label(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_delivery_label()
 
 
-def dq_purchase_range(spark, source):
+def dq_purchase_range(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_purchase_range()
 
 
-def dq_calendar_range(spark, source):
+def dq_calendar_range(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_calendar_range()
 
 
-def dq_status_distribution(spark, source):
+def dq_status_distribution(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_status_distribution()
 
 
-def dq_null_keys(spark, source):
+def dq_null_keys(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_null_keys()
 
 
-def dq_completed_orders(spark, source):
+def dq_completed_orders(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_completed_orders()
 
 
-def dq_completed_payment_orders(spark, source):
+def dq_completed_payment_orders(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_completed_payment_orders()
 
 
-def dq_customer_identity(spark, source):
+def dq_customer_identity(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_customer_identity()
 
 
-def dq_model_summary(spark, source):
+def dq_model_summary(spark: SparkSession, source: str) -> DataFrame:
     return _checks(spark, source).dq_model_summary()
 
 
 # ---------------------------------------------------------------- measures
 
 
-def sales_measure_totals(spark, source):
+def sales_measure_totals(spark: SparkSession, source: str) -> DataFrame:
     return reports.sales_measure_totals(_model(spark, source))
 
 
-def delivery_measure_totals(spark, source):
+def delivery_measure_totals(spark: SparkSession, source: str) -> DataFrame:
     return reports.delivery_measure_totals(_model(spark, source))
 
 
-def payment_measure_totals(spark, source):
+def payment_measure_totals(spark: SparkSession, source: str) -> DataFrame:
     return reports.payment_measure_totals(_model(spark, source))
 
 
-def sales_measures_by_status_group(spark, source):
+def sales_measures_by_status_group(spark: SparkSession, source: str) -> DataFrame:
     return reports.sales_measures_by_status_group(_model(spark, source))
 
 
-def delivery_measures_by_late_flag(spark, source):
+def delivery_measures_by_late_flag(spark: SparkSession, source: str) -> DataFrame:
     return reports.delivery_measures_by_late_flag(_model(spark, source))
 
 
-def payment_measures_by_payment_count(spark, source):
+def payment_measures_by_payment_count(spark: SparkSession, source: str) -> DataFrame:
     return reports.payment_measures_by_payment_count(_model(spark, source))
 
 
-def category_revenue_share_filtered(spark, source):
+def category_revenue_share_filtered(spark: SparkSession, source: str) -> DataFrame:
     return reports.category_revenue_share_filtered(_model(spark, source))
 
 
-def customer_share_by_state_city(spark, source):
+def customer_share_by_state_city(spark: SparkSession, source: str) -> DataFrame:
     return reports.customer_share_by_state_city(_model(spark, source))
 
 
-def repeat_customers_by_month(spark, source):
+def repeat_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
     return reports.repeat_customers_by_month(_model(spark, source))
 
 
-def drill_across_by_month(spark, source):
+def drill_across_by_month(spark: SparkSession, source: str) -> DataFrame:
     return reports.drill_across_by_month(_model(spark, source))
 
 
-def category_monthly_revenue(spark, source):
+def category_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     return reports.category_monthly_revenue(_model(spark, source))
 
 
-def slice_measures(spark, source):
+def slice_measures(spark: SparkSession, source: str) -> DataFrame:
     """A dashboard-style slice: measures of all three facts by customer
     state and quarter for the purchase years 2021-2022, completed or not."""
     return evaluate(
@@ -386,105 +386,105 @@ def slice_measures(spark, source):
 # ----------------------------------------------------------------- reports
 
 
-def executive_kpis(spark, source):
+def executive_kpis(spark: SparkSession, source: str) -> DataFrame:
     return reports.executive_kpis(_model(spark, source))
 
 
-def monthly_sales_trend(spark, source):
+def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     return reports.monthly_sales_trend(_model(spark, source))
 
 
-def revenue_by_state(spark, source):
+def revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
     return reports.revenue_by_state(_model(spark, source))
 
 
-def category_performance(spark, source):
+def category_performance(spark: SparkSession, source: str) -> DataFrame:
     return reports.category_performance(_model(spark, source))
 
 
-def category_concentration(spark, source):
+def category_concentration(spark: SparkSession, source: str) -> DataFrame:
     return reports.category_concentration(_model(spark, source))
 
 
-def customer_kpis(spark, source):
+def customer_kpis(spark: SparkSession, source: str) -> DataFrame:
     return reports.customer_kpis(_model(spark, source))
 
 
-def customers_by_state(spark, source):
+def customers_by_state(spark: SparkSession, source: str) -> DataFrame:
     return reports.customers_by_state(_model(spark, source))
 
 
-def delivery_kpis(spark, source):
+def delivery_kpis(spark: SparkSession, source: str) -> DataFrame:
     return reports.delivery_kpis(_model(spark, source))
 
 
-def late_delivery_by_state(spark, source):
+def late_delivery_by_state(spark: SparkSession, source: str) -> DataFrame:
     return reports.late_delivery_by_state(_model(spark, source))
 
 
-def late_delivery_by_month(spark, source):
+def late_delivery_by_month(spark: SparkSession, source: str) -> DataFrame:
     return reports.late_delivery_by_month(_model(spark, source))
 
 
-def reviews_by_delivery(spark, source):
+def reviews_by_delivery(spark: SparkSession, source: str) -> DataFrame:
     return reports.reviews_by_delivery(_model(spark, source))
 
 
-def payment_kpis(spark, source):
+def payment_kpis(spark: SparkSession, source: str) -> DataFrame:
     return reports.payment_kpis(_model(spark, source))
 
 
-def payment_method_mix(spark, source):
+def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
     return reports.payment_method_mix(_model(spark, source))
 
 
-def installment_distribution(spark, source):
+def installment_distribution(spark: SparkSession, source: str) -> DataFrame:
     return reports.installment_distribution(_model(spark, source))
 
 
-def multi_method_share(spark, source):
+def multi_method_share(spark: SparkSession, source: str) -> DataFrame:
     return reports.multi_method_share(_model(spark, source))
 
 
-def seller_performance(spark, source):
+def seller_performance(spark: SparkSession, source: str) -> DataFrame:
     return reports.seller_performance(_model(spark, source))
 
 
 # ---------------------------------------------------------------- analyses
 
 
-def top_sellers_by_revenue(spark, source):
+def top_sellers_by_revenue(spark: SparkSession, source: str) -> DataFrame:
     return analyses.top_sellers_by_revenue(_model(spark, source))
 
 
-def seller_customer_state_flows(spark, source):
+def seller_customer_state_flows(spark: SparkSession, source: str) -> DataFrame:
     return analyses.seller_customer_state_flows(_model(spark, source))
 
 
-def review_score_by_delay_days(spark, source):
+def review_score_by_delay_days(spark: SparkSession, source: str) -> DataFrame:
     return analyses.review_score_by_delay_days(_model(spark, source))
 
 
-def customer_cohort_retention(spark, source):
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return analyses.customer_cohort_retention(_model(spark, source))
 
 
-def seller_shipping_sla(spark, source):
+def seller_shipping_sla(spark: SparkSession, source: str) -> DataFrame:
     return analyses.seller_shipping_sla(read_layers(spark, source).staging)
 
 
-def approx_unique_customers_by_state(spark, source):
+def approx_unique_customers_by_state(spark: SparkSession, source: str) -> DataFrame:
     return analyses.approx_unique_customers_by_state(_model(spark, source))
 
 
-def approx_delivery_days_quantiles(spark, source):
+def approx_delivery_days_quantiles(spark: SparkSession, source: str) -> DataFrame:
     layers = read_layers(spark, source)
     return analyses.approx_delivery_days_quantiles(layers.model, layers.staging)
 
 
-def category_delivery_performance(spark, source):
+def category_delivery_performance(spark: SparkSession, source: str) -> DataFrame:
     return analyses.category_delivery_performance(_model(spark, source))
 
 
-def payment_item_gap_by_month(spark, source):
+def payment_item_gap_by_month(spark: SparkSession, source: str) -> DataFrame:
     return analyses.payment_item_gap_by_month(read_layers(spark, source).staging)
