@@ -18,10 +18,15 @@ One query carries two branches of that join:
   order counts once per day however many items or repeats it has.
 
 Contributions are exact integers, so they add up in any arrival order.  Each
-micro-batch sums its contributions per day into a batch partition of a
-change table (overwritten on a replay) and rebuilds the small per-day result
-table from all partitions, so a restart from the checkpoint never double
-counts.  Everything runs in the JVM; nothing is collected on the driver.
+micro-batch sums its contributions per day into its own partition of a
+change table (overwritten on a replay), so a restart from the checkpoint
+never double counts.  Batches are grouped into epochs of
+``batches_per_epoch``; the first batch of an epoch also writes the totals of
+the previous epoch, whose batches are all committed by then.  The small
+per-day result table is rebuilt from the closed-epoch totals plus the
+current epoch's batches, so a long-running stream reads a bounded number of
+small files per batch.  Everything runs in the JVM; nothing is collected on
+the driver.
 """
 
 from __future__ import annotations
@@ -36,6 +41,10 @@ from emporium.operators.staging import COMPLETED, order_status_group
 from emporium.streaming.sources import read_stream
 
 CONTRIBUTIONS = ("revenue_cents", "priced_items", "items", "orders")
+CHANGE_SCHEMA = (
+    "purchase_date date, revenue_cents long, priced_items long, items long, orders long"
+)
+BATCHES_PER_EPOCH = 100
 
 
 def completed_order_rows(orders: DataFrame) -> DataFrame:
@@ -106,18 +115,37 @@ def start_daily_completed_sales(
     folder: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    batches_per_epoch: int = BATCHES_PER_EPOCH,
 ) -> StreamingQuery:
     """Start the stream writing under ``folder``: ``changes/`` (one
-    partition per micro-batch), ``daily_completed_sales/`` (the result) and
+    partition per micro-batch, grouped by epoch), ``epochs/`` (totals of
+    closed epochs), ``daily_completed_sales/`` (the result) and
     ``_checkpoint_sales/`` (progress and state)."""
     orders = read_stream(spark, source, "shop_orders", max_files_per_trigger)
     items = read_stream(spark, source, "order_items", max_files_per_trigger)
     change_root = f"{folder}/changes"
+    epoch_root = f"{folder}/epochs"
     result = f"{folder}/daily_completed_sales"
 
+    columns = ["purchase_date", *CONTRIBUTIONS]
+
+    def changes_of(epoch: int) -> DataFrame:
+        return spark.read.schema(CHANGE_SCHEMA).parquet(f"{change_root}/epoch={epoch}").select(*columns)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sum_per_day(batch).write.mode("overwrite").parquet(f"{change_root}/batch={batch_id}")
-        daily_from_changes(spark.read.parquet(change_root)).write.mode("overwrite").parquet(result)
+        epoch = batch_id // batches_per_epoch
+        sum_per_day(batch).write.mode("overwrite").parquet(
+            f"{change_root}/epoch={epoch}/batch={batch_id}"
+        )
+        if epoch > 0 and batch_id % batches_per_epoch == 0:
+            sum_per_day(changes_of(epoch - 1)).write.mode("overwrite").parquet(
+                f"{epoch_root}/epoch={epoch - 1}"
+            )
+        totals = changes_of(epoch)
+        if epoch > 0:
+            closed = spark.read.schema(CHANGE_SCHEMA).parquet(epoch_root).select(*columns)
+            totals = totals.unionByName(closed)
+        daily_from_changes(totals).write.mode("overwrite").parquet(result)
 
     writer = (
         daily_contributions(orders, items)

@@ -47,12 +47,20 @@ def test_daily_sales_with_late_orders_and_restart(spark, sample, scratch):
     )
     first.drop("__rev").coalesce(1).write.mode("append").parquet(f"{src}/shop_orders.parquet")
     folder = f"{scratch}/job"
-    partial = run_daily_completed_sales(spark, src, folder, max_files_per_trigger=1).count()
-    second.drop("__rev").coalesce(1).write.mode("append").parquet(f"{src}/shop_orders.parquet")
-    final = run_daily_completed_sales(spark, src, folder, max_files_per_trigger=1)
+    # Two batches per epoch, so epochs close and are summed during the test.
+    options = {"max_files_per_trigger": 1, "batches_per_epoch": 2}
+    partial = run_daily_completed_sales(spark, src, folder, **options).count()
+    for chunk in range(2):
+        second.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == chunk).drop("__rev").coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{src}/shop_orders.parquet")
+    final = run_daily_completed_sales(spark, src, folder, **options)
     expected = _batch_daily_sales(spark, sample)
     assert partial < final.count()
     assert as_bag(final.collect()) == as_bag(expected.collect())
+    import os
+
+    assert len(os.listdir(f"{folder}/epochs")) >= 1
 
 
 def test_daily_review_scores_restart(spark, sample, scratch):
