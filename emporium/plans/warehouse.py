@@ -105,9 +105,9 @@ def run_quality_suite(warehouse: Warehouse) -> QualityReport:
     checks = QualityChecks(
         WarehouseTables(raw_tables(warehouse), staging_tables(warehouse), model_tables(warehouse))
     )
-    profiles = warehouse.replace_all(checks.profiles(), "quality")
-    summary = warehouse.replace(checks.deviations(), "quality", "check_summary")
-    return QualityReport(summary, profiles)
+    written = warehouse.replace_all({**checks.profiles(), "check_summary": checks.deviations()}, "quality")
+    summary = written.pop("check_summary")
+    return QualityReport(summary, written)
 
 
 def publish_report_datasets(warehouse: Warehouse) -> DataFrame:
