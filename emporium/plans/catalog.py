@@ -11,7 +11,6 @@ into a new run folder under the cluster's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporium.operators import model as model_ops
 from emporium.operators.slicing import evaluate

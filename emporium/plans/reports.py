@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.aggregates import ratio
 from emporium.operators.measures import DELIVERY_MEASURES, PAYMENT_MEASURES
-from emporium.operators.slicing import Model, evaluate
+from emporium.operators.slicing import Model, evaluate, predicate
 
 Filters = Mapping[str, Any] | None
 
@@ -310,8 +310,6 @@ def installment_distribution(model: Model, filters: Filters = None) -> DataFrame
 def multi_method_share(model: Model, filters: Filters = None) -> DataFrame:
     """Paid orders that used more than one distinct method, and their share.
     Unlike the multi-payment measure this counts methods, not records."""
-    from emporium.operators.slicing import predicate
-
     rows = model.fact_order_payment
     for k, spec in (filters or {}).items():
         rows = rows.where(predicate(k, spec))
