@@ -103,20 +103,52 @@ DATE_ATTRIBUTES = ("calendar_date", *CALENDAR_ATTRIBUTES)
 BASE_VIEW = {SALES: SALES, REVIEWS: REVIEWS, PAYMENTS: PAYMENTS}
 
 
-@dataclass
 class Model:
-    """The model tables a measure can read."""
+    """The model tables a measure can read, taken from a mapping by name
+    when first needed (a lazy mapping then plans only those tables)."""
 
-    fact_sales: DataFrame
-    fact_order_payment: DataFrame
-    fact_reviews: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_seller: DataFrame
+    TABLES = (
+        "fact_sales",
+        "fact_order_payment",
+        "fact_reviews",
+        "dim_customer",
+        "dim_product",
+        "dim_seller",
+    )
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        missing = [t for t in self.TABLES if t not in tables]
+        if missing:
+            raise ValueError(f"model tables missing: {missing}")
+        self._tables = tables
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Model:
-        return cls(**{f: tables[f] for f in cls.__dataclass_fields__})
+        return cls(tables)
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._tables["fact_sales"]
+
+    @property
+    def fact_order_payment(self) -> DataFrame:
+        return self._tables["fact_order_payment"]
+
+    @property
+    def fact_reviews(self) -> DataFrame:
+        return self._tables["fact_reviews"]
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._tables["dim_customer"]
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._tables["dim_product"]
+
+    @property
+    def dim_seller(self) -> DataFrame:
+        return self._tables["dim_seller"]
 
     def view(self, name: str) -> DataFrame:
         if name == SALES:
