@@ -263,3 +263,53 @@ def payment_item_gap_by_month(staging: Mapping[str, DataFrame]) -> DataFrame:
         F.col("overpaid_orders").cast("bigint").alias("overpaid_orders"),
         F.col("underpaid_orders").cast("bigint").alias("underpaid_orders"),
     )
+
+
+def seller_monthly_performance(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """Seller scorecard per purchase month: completed orders, revenue and
+    items next to shipping against the seller's deadline.
+
+    Built from staged item and order pairs (equal, non-NULL order_id; items
+    with a seller only), the same pairs as the sales fact.  One row per
+    (seller_id, year_month) with at least one pair.  Completed counts are 0
+    when there are none; completed_item_revenue is NULL when no completed
+    pair has a price; late_shipping_share is NULL when no pair has both a
+    carrier date and a deadline.  Orders are first reduced per (seller,
+    month, order), so a hot seller spreads over the shuffle by order.
+    """
+    items = staging["order_items"].where(F.col("seller_id").isNotNull()).select(
+        "order_id", "seller_id", "price", "shipping_limit_date"
+    )
+    orders = staging["orders"].select(
+        "order_id",
+        year_month(F.col("purchase_date")).alias("year_month"),
+        (F.col("order_status_group") == "Completed").alias("done"),
+        "order_delivered_carrier_date",
+    )
+    pairs = items.join(orders, on="order_id", how="inner")
+    carrier, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
+    both = carrier.isNotNull() & limit.isNotNull()
+    per_order = pairs.groupBy("seller_id", "year_month", "order_id").agg(
+        F.max(F.col("done").cast("int")).alias("completed"),
+        F.sum(F.when(F.col("done"), F.col("price"))).alias("revenue"),
+        count_where(F.col("done")).alias("completed_items"),
+        count_where(both).alias("with_both"),
+        count_where(both & (carrier > limit)).alias("late"),
+    )
+    totals = per_order.groupBy("seller_id", "year_month").agg(
+        F.sum("completed").alias("completed_orders"),
+        F.sum("revenue").alias("completed_item_revenue"),
+        F.sum("completed_items").alias("completed_items_sold"),
+        F.sum("with_both").alias("items_with_both"),
+        F.sum("late").alias("items_shipped_late"),
+    )
+    return totals.select(
+        "seller_id",
+        "year_month",
+        F.col("completed_orders").cast("bigint").alias("completed_orders"),
+        F.col("completed_item_revenue").cast("decimal(38,2)").alias("completed_item_revenue"),
+        F.col("completed_items_sold").cast("bigint").alias("completed_items_sold"),
+        F.col("items_with_both").cast("bigint").alias("items_with_both"),
+        F.col("items_shipped_late").cast("bigint").alias("items_shipped_late"),
+        ratio(F.col("items_shipped_late"), F.col("items_with_both")).alias("late_shipping_share"),
+    )

@@ -487,3 +487,7 @@ def category_delivery_performance(spark: SparkSession, source: str) -> DataFrame
 
 def payment_item_gap_by_month(spark: SparkSession, source: str) -> DataFrame:
     return analyses.payment_item_gap_by_month(read_layers(spark, source).staging)
+
+
+def seller_monthly_performance(spark: SparkSession, source: str) -> DataFrame:
+    return analyses.seller_monthly_performance(read_layers(spark, source).staging)
