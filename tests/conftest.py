@@ -33,6 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="emporium-catalog-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
