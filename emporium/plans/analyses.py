@@ -313,3 +313,36 @@ def seller_monthly_performance(staging: Mapping[str, DataFrame]) -> DataFrame:
         F.col("items_shipped_late").cast("bigint").alias("items_shipped_late"),
         ratio(F.col("items_shipped_late"), F.col("items_with_both")).alias("late_shipping_share"),
     )
+
+
+def review_response_time(model: Model) -> DataFrame:
+    """How quickly customers answer the review survey, per customer state and
+    score.
+
+    Over fact_reviews rows (each review of a known order); a row's state
+    comes from the dim_customer lookup (each distinct state once, NULL for
+    no match).  reviews counts rows; answered_reviews those with both a
+    creation date and an answer time; average_response_days is the mean of
+    whole days from creation to the answer's date over answered rows (NULL
+    when none).  Reviews are summed per customer record before the lookup.
+    """
+    answered = F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    days = F.datediff(F.to_date("review_answer_timestamp"), F.col("review_creation_date"))
+    per_customer = model.fact_reviews.groupBy("customer_id", "review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        count_where(answered).alias("answered"),
+        F.sum(F.when(answered, days)).alias("days"),
+    )
+    states = model.dim_customer.select("customer_id", "customer_state")
+    totals = lookup_join(per_customer, states, "customer_id").groupBy("customer_state", "review_score").agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum("answered").alias("answered"),
+        F.sum("days").alias("days"),
+    )
+    return totals.select(
+        "customer_state",
+        "review_score",
+        F.col("reviews").cast("bigint").alias("reviews"),
+        F.col("answered").cast("bigint").alias("answered_reviews"),
+        ratio(F.col("days"), F.col("answered")).alias("average_response_days"),
+    )

@@ -491,3 +491,7 @@ def payment_item_gap_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 def seller_monthly_performance(spark: SparkSession, source: str) -> DataFrame:
     return analyses.seller_monthly_performance(read_layers(spark, source).staging)
+
+
+def review_response_time(spark: SparkSession, source: str) -> DataFrame:
+    return analyses.review_response_time(_model(spark, source))
