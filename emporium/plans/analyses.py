@@ -346,3 +346,34 @@ def review_response_time(model: Model) -> DataFrame:
         F.col("answered").cast("bigint").alias("answered_reviews"),
         ratio(F.col("days"), F.col("answered")).alias("average_response_days"),
     )
+
+
+def freight_share_by_state(model: Model) -> DataFrame:
+    """Shipping-cost burden by region: freight as a share of gross item value
+    (price plus freight) per customer state and purchase month, over all
+    sales rows.
+
+    A row's state comes from the dim_customer lookup (each distinct state
+    once, NULL for no match).  Sums are exact and skip NULLs; freight_share
+    is NULL when the gross value is 0 or NULL.  Rows are summed per customer
+    record and month before the lookup.
+    """
+    per_customer = model.fact_sales.groupBy(
+        "customer_id", year_month(F.col("purchase_date")).alias("year_month")
+    ).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("freight_value").alias("freight"),
+        F.sum("gross_item_value").alias("gross"),
+    )
+    states = model.dim_customer.select("customer_id", "customer_state")
+    totals = lookup_join(per_customer, states, "customer_id").groupBy("customer_state", "year_month").agg(
+        F.sum("items").alias("items"), F.sum("freight").alias("freight"), F.sum("gross").alias("gross")
+    )
+    return totals.select(
+        "customer_state",
+        "year_month",
+        F.col("items").cast("bigint").alias("items"),
+        F.col("freight").cast("decimal(38,2)").alias("freight_value"),
+        F.col("gross").cast("decimal(38,2)").alias("gross_item_value"),
+        ratio(F.col("freight"), F.col("gross")).alias("freight_share"),
+    )

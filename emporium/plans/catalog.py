@@ -495,3 +495,7 @@ def seller_monthly_performance(spark: SparkSession, source: str) -> DataFrame:
 
 def review_response_time(spark: SparkSession, source: str) -> DataFrame:
     return analyses.review_response_time(_model(spark, source))
+
+
+def freight_share_by_state(spark: SparkSession, source: str) -> DataFrame:
+    return analyses.freight_share_by_state(_model(spark, source))
