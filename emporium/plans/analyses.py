@@ -377,3 +377,41 @@ def freight_share_by_state(model: Model) -> DataFrame:
         F.col("gross").cast("decimal(38,2)").alias("gross_item_value"),
         ratio(F.col("freight"), F.col("gross")).alias("freight_share"),
     )
+
+
+def category_size_vs_freight(model: Model) -> DataFrame:
+    """Freight per litre of package volume per English product category, to
+    spot mispriced shipping.
+
+    A sales row looks up the distinct (category, volume) pairs of its
+    product in dim_product (no match gives NULL, NULL).  Per category:
+    items counts rows; sized_items those with both a volume and a freight
+    value; freight_value and volume_litres sum over sized rows;
+    freight_per_litre is their ratio (NULL when the volume is 0 or there
+    are none).  Rows are summed per product first, so a hot product is a
+    single row at the lookup.
+    """
+    per_product = model.fact_sales.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        count_where(F.col("freight_value").isNotNull()).alias("with_freight"),
+        F.sum("freight_value").alias("freight"),
+    )
+    sizes = model.dim_product.select("product_id", "product_category", "product_volume_cm3")
+    rows = lookup_join(per_product, sizes, "product_id")
+    sized = F.col("product_volume_cm3").isNotNull()
+    totals = rows.groupBy("product_category").agg(
+        F.sum("items").alias("items"),
+        F.sum(F.when(sized, F.col("with_freight"))).alias("sized_items"),
+        F.sum(F.when(sized, F.col("freight"))).alias("freight"),
+        F.sum(F.when(sized & (F.col("with_freight") > 0), F.col("product_volume_cm3") * F.col("with_freight"))).alias(
+            "volume_cm3"
+        ),
+    )
+    return totals.select(
+        "product_category",
+        F.col("items").cast("bigint").alias("items"),
+        F.coalesce(F.col("sized_items"), F.lit(0)).cast("bigint").alias("sized_items"),
+        F.col("freight").cast("decimal(38,2)").alias("freight_value"),
+        (F.col("volume_cm3") / F.lit(1000)).cast("decimal(38,3)").alias("volume_litres"),
+        ratio(F.col("freight"), F.col("volume_cm3") / F.lit(1000)).alias("freight_per_litre"),
+    )

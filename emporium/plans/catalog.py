@@ -499,3 +499,7 @@ def review_response_time(spark: SparkSession, source: str) -> DataFrame:
 
 def freight_share_by_state(spark: SparkSession, source: str) -> DataFrame:
     return analyses.freight_share_by_state(_model(spark, source))
+
+
+def category_size_vs_freight(spark: SparkSession, source: str) -> DataFrame:
+    return analyses.category_size_vs_freight(_model(spark, source))
