@@ -45,7 +45,10 @@ def lookup_join(
     """
     extra = [c for c in lookup.columns if c != key]
     real = F.concat(F.lit("k"), F.col(key).cast("string"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(NULL_KEY_SPREAD))
+    # Spread by the row's other ids when it has any, so columns the caller
+    # never reads (and the joins that produce them) can still be pruned.
+    spread_by = [c for c in fact.columns if c.endswith("_id") and c != key] or fact.columns
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NULL_KEY_SPREAD))
     left = fact.withColumn(
         JOIN_KEY,
         F.when(F.col(key).isNull(), F.concat(F.lit("n"), bucket.cast("string"))).otherwise(real),
