@@ -84,6 +84,8 @@ class BlockKeys:
         place = np.empty(len(first), np.int64)
         place[dealt] = np.arange(len(first))
         self.keys, self.owners, self.buckets = ordered[first][dealt], owners[dealt], bucket[dealt]
+        #: For each distinct key, one place where it was given.
+        self.example = order[first][dealt]
         self.shared = (owners != others)[dealt]
         #: For each given key, its place among the distinct ones.
         self.place = np.empty(len(keys), np.int64)
