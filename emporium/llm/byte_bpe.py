@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from emporium.llm.exchange import ask, into_blocks, messages, resolve
 from emporium.llm.text_arrays import utf8
 
+#: Characters of a pre-token that pick its bucket.
+PREFIX = 5
+
 #: Pre-token pattern of the GPT-2 family of vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,19 +59,24 @@ def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> D
     # White space by its Unicode property, as in the library that defines the ids.
     split = pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 
-    def pretokens(table: pa.Table) -> list[list[str]]:
-        find = regex.compile(split).findall
-        return [find(text.decode()) for text in utf8(table["text"])]
-
-    def dealt(lines: list[list[str]]) -> dict[int, list[str]]:
-        """Distinct pre-tokens by bucket, in order."""
+    def pretokens(table: pa.Table) -> tuple[list[np.ndarray], list[str]]:
+        """Each text as numbers of its pre-tokens, and the distinct pre-tokens."""
+        find, number = regex.compile(split).findall, {}
+        lines = []
+        for text in utf8(table["text"]):
+            found = find(text.decode())
+            lines.append(np.fromiter((number.setdefault(word, len(number)) for word in found), np.uint32, len(found)))
+        return lines, list(number)
+
+    def dealt(distinct: list[str]) -> dict[int, list[str]]:
+        """Distinct pre-tokens by bucket, in order; those that begin alike compress well together."""
         by_bucket: dict[int, list[str]] = {}
-        for word in sorted(set().union(*lines)):
-            by_bucket.setdefault(zlib.crc32(word.encode()) % count, []).append(word)
+        for word in sorted(distinct):
+            by_bucket.setdefault(zlib.crc32(word[:PREFIX].encode()) % count, []).append(word)
         return by_bucket
 
     def question(table: pa.Table) -> pa.Table:
-        found = dealt(pretokens(table))
+        found = dealt(pretokens(table)[1])
         return messages([table["block"][0].as_py()] * len(found), list(found), [_pack([word.encode() for word in part]) for part in found.values()])
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -84,12 +92,13 @@ def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> D
         return messages(asked["block"].to_pylist(), asked["bucket"].to_pylist(), replies)
 
     def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
-        lines = pretokens(table)
+        lines, distinct = pretokens(table)
         said = dict(zip(answers["bucket"].to_pylist(), answers["payload"].to_pylist(), strict=True))
         ids_of: dict[str, bytes] = {}
-        for bucket, part in dealt(lines).items():
+        for bucket, part in dealt(distinct).items():
             ids_of.update(zip(part, _unpack(said[bucket]), strict=True))
-        ids = [b"".join(map(ids_of.__getitem__, line)) for line in lines]
+        by_number = [ids_of[word] for word in distinct]
+        ids = [b"".join(map(by_number.__getitem__, line.tolist())) for line in lines]
         return pa.table({"doc_id": table["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, ids binary"

@@ -18,6 +18,10 @@ class Suffixes:
     def __init__(self, data: np.ndarray, width: int, seed: int):
         self.data, self.width = data, width
         self.hashes = PrefixHashes(byte_values(seed)[data], seed)
+        #: The first bytes from each position as one number, which settles most comparisons.
+        self.heads = np.zeros(len(data), np.uint64)
+        for i in range(min(8, width)):
+            self.heads[: len(data) - i] |= data[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of each pair, ``width`` at most."""
@@ -33,10 +37,14 @@ class Suffixes:
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Negative, zero or positive as ``a`` sorts before, with or after ``b``."""
+        x, y = self.heads[a], self.heads[b]
+        order = (x > y).astype(np.int8) - (x < y)
+        alike = np.flatnonzero(order == 0)
+        a, b = a[alike], b[alike]
         length = self.common(a, b)
         at = np.minimum(length, self.width - 1)
-        order = self.data[a + at].astype(np.int16) - self.data[b + at]
-        return np.where(length == self.width, 0, order)
+        order[alike] = np.where(length == self.width, 0, np.sign(self.data[a + at].astype(np.int16) - self.data[b + at]))
+        return order
 
     def sort(self, positions: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Order of ``positions`` within groups, which lie one after another from ``starts``."""
