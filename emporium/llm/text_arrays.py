@@ -137,6 +137,17 @@ def words(buffer: Buffer, is_word: np.ndarray | None = None, fold: np.ndarray |
     return Words(starts, ends, np.searchsorted(buffer.ends, starts, side="right"), hashes)
 
 
+def tokens(buffer: Buffer, classes: np.ndarray, seed: int = 1) -> Words:
+    """Maximal runs of bytes of one class; ``classes`` maps byte values to small numbers, 0 being no token."""
+    kind = classes[buffer.data]
+    starts = np.flatnonzero(np.diff(kind, prepend=-1))
+    ends = np.r_[starts[1:], len(kind)]
+    inside = kind[starts] > 0
+    starts, ends = starts[inside], ends[inside]
+    hashes = mix(PrefixHashes(byte_values(seed)[buffer.data], seed).ranges(starts, ends))
+    return Words(starts, ends, np.searchsorted(buffer.ends, starts, side="right"), hashes)
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a window of ``width`` that begins at one of ``starts``."""
     steps = np.zeros(size + 1, np.int32)
