@@ -23,7 +23,7 @@ SLOTS = 1024
 REPEATED_TOKEN, REPEATED_PHRASE = SLOTS - 2, SLOTS - 1
 #: Length of a word vector.
 SIZE = 48
-#: Labelled rows that the network learns from at most, picked by a hash of doc_id.
+#: About how many labelled rows the network learns from at most, picked by a hash of doc_id.
 MOST_LABELLED = 20_000
 
 
@@ -163,13 +163,16 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
 
     Returns ``doc_id``, ``score`` (probability of label 1) and ``predicted``
     (1 from ``threshold`` on).  Only the text counts: NULL and empty texts get
-    the score of a text without tokens.  The network learns from at most
-    20,000 labelled rows; word vectors use every text.  Labels that are NULL
+    the score of a text without tokens.  The network learns from about
+    20,000 labelled rows at most; word vectors use every text.  Labels that are NULL
     are ignored, as are other columns; without labels every score is 0.5.
     """
     pooled = document_vectors(documents, word_vectors(documents)).checkpoint()
-    known = labels.filter("quality is not null").select("doc_id", "quality").join(pooled, "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED).select("vector", "quality").toPandas()
+    known = labels.filter("quality is not null").select("doc_id", "quality")
+    # A hash of doc_id picks the rows, so that no task sends more than its share.
+    share = min(1.0, MOST_LABELLED / max(1, known.count()))
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = picked.join(pooled, "doc_id").toPandas().sort_values(["doc_id", "quality"])
     inputs = np.array(sample["vector"].tolist(), float).reshape(len(sample), 2 * SIZE + 1)
     network = fit_network(inputs, sample["quality"].to_numpy())
 
