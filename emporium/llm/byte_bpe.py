@@ -24,6 +24,12 @@ from pyspark.sql import functions as F
 from emporium.llm.exchange import ask, into_blocks, messages, resolve
 from emporium.llm.text_arrays import utf8
 
+#: Text bytes in a block; larger blocks repeat fewer words.
+BLOCK_BYTES = 8 << 20
+
+#: Texts that a task holds as Python objects at once.
+SLICE = 256
+
 #: Characters of a pre-token that pick its bucket.
 PREFIX = 5
 
@@ -55,7 +61,7 @@ def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> D
     ids.  Rows stay apart even where ``doc_id`` repeats or is NULL; other
     columns are ignored.
     """
-    blocks, count = into_blocks(documents, ["doc_id", "text"])
+    blocks, count = into_blocks(documents, ["doc_id", "text"], BLOCK_BYTES)
     # White space by its Unicode property, as in the library that defines the ids.
     split = pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 
@@ -63,9 +69,10 @@ def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> D
         """Each text as numbers of its pre-tokens, and the distinct pre-tokens."""
         find, number = regex.compile(split).findall, {}
         lines = []
-        for text in utf8(table["text"]):
-            found = find(text.decode())
-            lines.append(np.fromiter((number.setdefault(word, len(number)) for word in found), np.uint32, len(found)))
+        for start in range(0, len(table), SLICE):
+            for text in utf8(table["text"].slice(start, SLICE)):
+                found = find(text.decode())
+                lines.append(np.fromiter((number.setdefault(word, len(number)) for word in found), np.uint32, len(found)))
         return lines, list(number)
 
     def dealt(distinct: list[str]) -> dict[int, list[str]]:
@@ -113,7 +120,7 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def look_up(batches):
         token = {rank: text for text, rank in _ranks(vocabulary).items()}.__getitem__
-        for batch in batches:
+        for batch in (whole.slice(start, SLICE) for whole in batches for start in range(0, len(whole), SLICE)):
             found = [None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "bytes"])
 

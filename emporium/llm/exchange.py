@@ -22,19 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes in a block: what a task holds at once besides its own arrays.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
 MESSAGE = "block long, bucket long, payload binary"
 
 
-def into_blocks(documents: DataFrame, columns: Sequence[str], text: str = "text") -> tuple[DataFrame, int]:
+def into_blocks(documents: DataFrame, columns: Sequence[str], block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Deal documents into blocks by ``doc_id``; returns them and the number of blocks.
 
     Reads the text column once to size the blocks.  The shuffle is shared by
     every later step of the same plan.
     """
-    size = documents.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
-    count = int(size // BLOCK_BYTES) + 1
+    size = documents.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    count = int(size // block_bytes) + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count))
     return documents.select(block.alias("block"), *columns).repartition("block"), count
 
