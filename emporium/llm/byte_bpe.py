@@ -54,9 +54,21 @@ def _encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=_ranks(vocabulary), special_tokens={})
 
 
-def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
+@lru_cache(maxsize=2)
+def _token_bytes(vocabulary: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in _ranks(vocabulary).items()}
+
+
+def _decoded(ids: bytes, vocabulary: bytes) -> bytes:
+    return b"".join(map(_token_bytes(vocabulary).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN, with_decoded: bool = False) -> DataFrame:
     """Token ids of each text: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers.
 
+    ``with_decoded`` adds ``bytes``, what the ids decode to, for checking them
+    where they are made.
+
     Special tokens have no meaning of their own.  A NULL or empty text has no
     ids.  Rows stay apart even where ``doc_id`` repeats or is NULL; other
     columns are ignored.
@@ -101,14 +113,19 @@ def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> D
     def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
         lines, distinct = pretokens(table)
         said = dict(zip(answers["bucket"].to_pylist(), answers["payload"].to_pylist(), strict=True))
-        ids_of: dict[str, bytes] = {}
+        number = {word: i for i, word in enumerate(distinct)}
+        by_number = [b""] * len(distinct)
         for bucket, part in dealt(distinct).items():
-            ids_of.update(zip(part, _unpack(said[bucket]), strict=True))
-        by_number = [ids_of[word] for word in distinct]
+            for word, found in zip(part, _unpack(said[bucket]), strict=True):
+                by_number[number[word]] = found
+        del number, distinct
         ids = [b"".join(map(by_number.__getitem__, line.tolist())) for line in lines]
-        return pa.table({"doc_id": table["doc_id"], "ids": pa.array(ids, pa.binary())})
+        columns = {"doc_id": table["doc_id"], "ids": pa.array(ids, pa.binary())}
+        if with_decoded:
+            columns["bytes"] = pa.array([_decoded(line, vocabulary) for line in ids], pa.binary())
+        return pa.table(columns)
 
-    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, ids binary"
+    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, ids binary" + ", bytes binary" * with_decoded
     return resolve(blocks, ask(blocks, question, answer), apply, schema)
 
 
@@ -119,9 +136,8 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """
 
     def look_up(batches):
-        token = {rank: text for text, rank in _ranks(vocabulary).items()}.__getitem__
         for batch in (whole.slice(start, SLICE) for whole in batches for start in range(0, len(whole), SLICE)):
-            found = [None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
+            found = [None if ids is None else _decoded(ids, vocabulary) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "bytes"])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
@@ -152,8 +168,7 @@ def digests(documents: DataFrame, vocabulary_folder: str | None = None) -> DataF
     """``token_digests`` of the given documents."""
     folder = vocabulary_folder or os.environ["TOKENIZER_DIR"]
     vocabulary = read_vocabulary(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    decoded = decode(encode(documents, vocabulary), vocabulary)
-    return decoded.select(
+    return encode(documents, vocabulary, with_decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -35,7 +35,8 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, keep: Sequenc
     same ``doc_id`` are separate documents that don't remove each other's
     words; a NULL ``doc_id`` counts as larger than any other.
     """
-    blocks, count = into_blocks(documents, ["doc_id", "text", *keep])
+    keep = [name for name in keep if name != "doc_id"]
+    blocks, count = into_blocks(documents, list(dict.fromkeys(["doc_id", "text", *keep])))
 
     def question(table: pa.Table) -> pa.Table:
         return _window_keys(table, width, count)[0].questions(table["block"][0].as_py())

@@ -22,6 +22,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     for i, text in enumerate(texts):
         assert np.frombuffer(got[i].ids, "<u4").tolist() == whole.encode_ordinary(text or ""), i
         assert bytes(got[i].bytes) == (text or "").encode()
+    assert {i: row.bytes for i, row in by_id(encode(documents(spark, texts), vocabulary, with_decoded=True)).items()} == {i: row.bytes for i, row in got.items()}
 
 
 def test_empty_table(spark):
