@@ -36,11 +36,14 @@ VIEW_ENTITY = {SALES: "order_id", PEOPLE: PERSON, REVIEWS: "order_id", PAYMENTS:
 
 @dataclass(frozen=True)
 class Override:
-    """A leaf's own filter on ``column``, replacing the caller's on it."""
+    """A leaf's own filter on ``column``, replacing the caller's on it, and
+    ``also`` those on further columns.  Two are equal only if they share the
+    condition itself."""
 
     column: str
     label: str
-    predicate: Callable[[Column], Column] = field(compare=False, hash=False)
+    predicate: Callable[[Column], Column]
+    also: tuple[Override, ...] = ()
 
     def __call__(self) -> Column:
         return self.predicate(F.col(self.column))
@@ -59,6 +62,11 @@ class Leaf:
     # repeat leaves: count entities with more than this many distinct orders
     threshold: int = 1
 
+    @property
+    def conditions(self) -> tuple[Override, ...]:
+        """All of the leaf's own filters."""
+        return () if self.override is None else (self.override, *self.override.also)
+
     def without(self, *columns: str, dimension: str | None = None) -> Leaf:
         """The same leaf ignoring the caller's filters and grouping on
         ``columns`` or on every attribute of ``dimension``."""

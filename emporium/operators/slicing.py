@@ -204,10 +204,9 @@ class _Context:
 def _excluded(leaf: Leaf) -> set[str]:
     out = set(leaf.removed)
     if leaf.removed_dimension:
-        out |= set(DIMENSIONS[leaf.removed_dimension].attributes)
-    if leaf.override is not None:
-        out.add(leaf.override.column)
-    return out
+        dim = DIMENSIONS[leaf.removed_dimension]
+        out |= {dim.key, *dim.attributes}
+    return out | {o.column for o in leaf.conditions}
 
 
 def _context(leaf: Leaf, by: Sequence[str], filters: Iterable[str]) -> _Context:
@@ -243,7 +242,9 @@ def _date_column(attribute: str) -> Column:
 
 
 def _when(leaf: Leaf, value: Column) -> Column:
-    return value if leaf.override is None else F.when(leaf.override(), value)
+    for override in leaf.conditions:
+        value = F.when(override(), value)
+    return value
 
 
 def _partials(leaf: Leaf, name: str) -> list[Column]:
@@ -283,7 +284,7 @@ def _compute_context(
     rows = model.view(ctx.view)
     columns = rows.columns
     needed = list(dict.fromkeys([*ctx.by, *ctx.filters]))
-    override_cols = [lf.override.column for lf in leaves if lf.override is not None]
+    override_cols = [o.column for lf in leaves for o in lf.conditions]
     kinds = {a: _attribute_kind(ctx.view, columns, a) for a in [*needed, *override_cols]}
 
     for a, (kind, _) in kinds.items():
@@ -306,14 +307,32 @@ def _compute_context(
         return _additive_through_lookups(model, ctx, leaves, names, filters, rows, kinds, dims)
 
     for dim_name, attrs in dims.items():
-        dim = DIMENSIONS[dim_name]
-        rows = lookup_join(rows, model.dimension(dim, attrs), dim.key)
-        for k in ctx.filters:
-            if k in attrs:
-                rows = rows.where(predicate(k, filters[k]))
+        shown = [a for a in attrs if a in ctx.by or a in override_cols]
+        own = {k: filters[k] for k in ctx.filters if k in attrs}
+        rows = _through_dimension(rows, model, DIMENSIONS[dim_name], shown, own)
     return _aggregate_rows(rows, ctx, leaves, names)
 
 
+def _through_dimension(
+    rows: DataFrame, model: Model, dim: Dimension, shown: Sequence[str], filters: Mapping[str, Any]
+) -> DataFrame:
+    """Keep the rows whose dimension record passes ``filters``, and attach the
+    ``shown`` attributes.  Filters select rows and never repeat one, however
+    many records a key has; a row without a record is judged as all NULL."""
+    table = model.dimension(dim, list(dict.fromkeys([*shown, *filters])))
+    if filters:
+        passes = F.lit(True)
+        for k, spec in filters.items():
+            passes = passes & F.coalesce(predicate(k, spec), F.lit(False))
+        flags = table.groupBy(dim.key).agg(F.max(passes).alias("__passes"))
+        flagged = lookup_join(rows, flags, dim.key, distinct=False)
+        missing = {k: F.lit(None).cast(table.schema[k].dataType) for k in filters}
+        flagged = flagged.withColumns(missing)
+        rows = flagged.where(F.coalesce(F.col("__passes"), passes)).select(*rows.columns)
+        table = table.where(passes)
+    return lookup_join(rows, table.select(dim.key, *shown), dim.key) if shown else rows
+
+
 def _additive_through_lookups(model, ctx, leaves, names, filters, rows, kinds, dims):
     """Sums and counts: aggregate by dimension key first, then look up and
     re-aggregate, one dimension at a time."""
@@ -326,11 +345,10 @@ def _additive_through_lookups(model, ctx, leaves, names, filters, rows, kinds, d
     joined: list[str] = []
     for i, dim in enumerate(dim_list):
         attrs = dims[dim.name]
-        agg = lookup_join(agg, model.dimension(dim, attrs), dim.key)
-        for k in ctx.filters:
-            if k in attrs:
-                agg = agg.where(predicate(k, filters[k]))
-        joined += [a for a in attrs if a in ctx.by]
+        shown = [a for a in attrs if a in ctx.by]
+        own = {k: filters[k] for k in ctx.filters if k in attrs}
+        agg = _through_dimension(agg, model, dim, shown, own)
+        joined += shown
         if i < len(dim_list) - 1:
             later = [d.key for d in dim_list[i + 1 :]]
             regroup = list(dict.fromkeys([*row_by, *later, *joined]))
@@ -455,10 +473,15 @@ def evaluate(
 
 def restrict(measure: str | Measure, column: str, condition, label: str | None = None) -> Measure:
     """A measure whose own filter on ``column`` replaces the caller's filter
-    and grouping on that column (report-tool ``CALCULATE`` semantics)."""
+    and grouping on that column (report-tool ``CALCULATE`` semantics).  The
+    measure's own filters on other columns stay."""
     m = resolve(measure)
-    override = Override(column, label or f"{column}-restricted", condition)
-    leaves = tuple(replace(lf, override=override) for lf in m.leaves)
+
+    def restricted(leaf: Leaf) -> Leaf:
+        others = tuple(replace(o, also=()) for o in leaf.conditions if o.column != column)
+        return replace(leaf, override=Override(column, label or f"{column}-restricted", condition, others))
+
+    leaves = tuple(map(restricted, m.leaves))
     return Measure(f"{m.name}_restricted", m.fact, leaves, m.formula, m.dtype)
 
 

@@ -19,7 +19,7 @@ from emporium.plans import warehouse as wh
 from emporium.plans.layers import read_layers
 from emporium.plans.quality import QualityChecks, WarehouseTables
 from emporium.sources.raw import read_source, read_sources, schema_violations
-from emporium.sources.schemas import TEXT_LIMITS
+from emporium.sources.schemas import RAW_TABLE_NAMES, TEXT_LIMITS
 from emporium.sources.storage import Warehouse, new_run_folder
 from emporium.streaming.daily_reviews import run_daily_review_scores
 from emporium.streaming.daily_sales import run_daily_completed_sales
@@ -35,9 +35,9 @@ def _model(spark: SparkSession, source: str):
 
 
 def _loaded_warehouse(spark: SparkSession, source: str) -> Warehouse:
-    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    wh.load_raw_layer(spark, source, warehouse).collect()
-    return warehouse
+    """A new warehouse whose raw layer is the source itself."""
+    raw = {RAW_TABLE_NAMES[t]: df for t, df in read_sources(spark, source).items()}
+    return Warehouse(spark, new_run_folder(spark, "warehouse"), raw_tables=raw)
 
 
 # ---------------------------------------------------------- warehouse jobs

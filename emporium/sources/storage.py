@@ -36,6 +36,7 @@ class Warehouse:
     With ``namespace_prefix`` set, each layer is also a catalog namespace
     (``{prefix}raw``, ``{prefix}staging``, ...) and every written table is
     registered there, so SQL users can query ``analytics.fact_sales``.
+    ``raw_tables`` serve as the raw layer where they are, without a copy.
     """
 
     def __init__(
@@ -45,12 +46,14 @@ class Warehouse:
         namespace_prefix: str | None = None,
         layout: Mapping[str, Sequence[str]] | None = None,
         writers_per_partition: int = 4,
+        raw_tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace_prefix = namespace_prefix
         self.layout = dict(layout or {})
         self.writers_per_partition = writers_per_partition
+        self.raw_tables = dict(raw_tables or {})
 
     def namespace(self, layer: str) -> str:
         return f"{self.namespace_prefix or ''}{layer}"
@@ -100,6 +103,8 @@ class Warehouse:
         return self.table(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
+        if layer == "raw" and name in self.raw_tables:
+            return self.raw_tables[name]
         path = self.path(layer, name)
         df = self.spark.read.parquet(path)
         if self.layout.get(name):

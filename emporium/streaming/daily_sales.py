@@ -34,6 +34,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,6 +110,20 @@ def daily_from_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def _epoch_size(spark: SparkSession, folder: str, wanted: int) -> int:
+    """The job's number of batches per epoch: fixed by its first start, since
+    stored changes are found by it."""
+    path = f"{folder}/epoch_size"
+    try:
+        stored = spark.read.schema("size int").parquet(path).first()
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        spark.range(1).selectExpr(f"{wanted} AS size").write.mode("overwrite").parquet(path)
+        return wanted
+    return stored["size"]
+
+
 def start_daily_completed_sales(
     spark: SparkSession,
     source: str | Mapping[str, str],
@@ -120,7 +135,9 @@ def start_daily_completed_sales(
     """Start the stream writing under ``folder``: ``changes/`` (one
     partition per micro-batch, grouped by epoch), ``epochs/`` (totals of
     closed epochs), ``daily_completed_sales/`` (the result) and
-    ``_checkpoint_sales/`` (progress and state)."""
+    ``_checkpoint_sales/`` (progress and state).  A restarted job keeps the
+    ``batches_per_epoch`` of its first start."""
+    batches_per_epoch = _epoch_size(spark, folder, batches_per_epoch)
     orders = read_stream(spark, source, "shop_orders", max_files_per_trigger)
     items = read_stream(spark, source, "order_items", max_files_per_trigger)
     change_root = f"{folder}/changes"

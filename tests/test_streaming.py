@@ -54,7 +54,8 @@ def test_daily_sales_with_late_orders_and_restart(spark, sample, scratch):
         second.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == chunk).drop("__rev").coalesce(1).write.mode(
             "append"
         ).parquet(f"{src}/shop_orders.parquet")
-    final = run_daily_completed_sales(spark, src, folder, **options)
+    # Another epoch size on restart must not lose closed batches.
+    final = run_daily_completed_sales(spark, src, folder, **(options | {"batches_per_epoch": 3}))
     expected = _batch_daily_sales(spark, sample)
     assert partial < final.count()
     assert as_bag(final.collect()) == as_bag(expected.collect())
