@@ -12,6 +12,14 @@ import numpy as np
 from emporium.llm.text_arrays import PrefixHashes, byte_values
 
 
+def leading_bytes(data: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` bytes from each position, eight at most, as a number that sorts like them."""
+    heads = np.zeros(len(data), np.uint64)
+    for i in range(min(8, width)):
+        heads[: len(data) - i] |= data[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
+    return heads
+
+
 class Suffixes:
     """Suffixes of ``data``, told apart by their first ``width`` bytes."""
 
@@ -19,9 +27,7 @@ class Suffixes:
         self.data, self.width = data, width
         self.hashes = PrefixHashes(byte_values(seed)[data], seed)
         #: The first bytes from each position as one number, which settles most comparisons.
-        self.heads = np.zeros(len(data), np.uint64)
-        for i in range(min(8, width)):
-            self.heads[: len(data) - i] |= data[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
+        self.heads = leading_bytes(data, width)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of each pair, ``width`` at most."""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.exchange import MESSAGE, BlockKeys, ask, into_blocks, known_keys, messages, pack, resolve, unpack
-from emporium.llm.suffix_array import first_owners
+from emporium.llm.suffix_array import first_owners, leading_bytes
 from emporium.llm.substring_dedup import LAST_ID
 from emporium.llm.text_arrays import PrefixHashes, buffers, byte_values, mix, utf8
 
@@ -205,6 +205,10 @@ def _first_in_windows(contents: list[bytes], anchors: np.ndarray, owners: np.nda
     following = np.minimum.accumulate(np.where(is_anchor, np.arange(len(grams)), len(data))[::-1])[::-1]
     distance = following[positions] - positions
     groups = np.repeat(np.cumsum(np.r_[True, anchors[mixed][1:] != anchors[mixed][:-1]]), counts) * (width + 1) + np.minimum(distance, width)
+    # They also begin and end alike; this splits the many contexts of a frequent line.
+    heads = leading_bytes(data, width)
+    groups = mix(mix(groups.astype(np.uint64)) ^ heads[positions])
+    groups = mix(groups ^ heads[positions + width - min(8, width)])
     by_group = np.argsort(groups, kind="stable")
     found = first_owners(data, width, positions[by_group], groups[by_group], np.repeat(owners[mixed], counts)[by_group])
     firsts[_ranges(offsets[mixed], counts)[by_group]] = found
