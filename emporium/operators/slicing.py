@@ -24,7 +24,7 @@ which spreads even a hot group over the shuffle by order or person.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -512,3 +512,32 @@ def count_qualifying(
     per entity, then the entities that pass are counted."""
     leaf = Leaf("repeat", view, "order_id", override, threshold=min_orders - 1)
     return Measure(name, VIEW_FACT[view], (leaf,), same, "bigint")
+
+
+def count_entities(
+    model: Model,
+    entity: str,
+    measure: str | Measure,
+    passes: Callable[[Column], Column],
+    by: Sequence[str] = (),
+    filters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """``qualifying_entities`` per group: the values of ``entity``, any fact or
+    dimension attribute, whose ``measure`` within the group passes.
+
+    NULL is an entity like any other, a NULL measure never passes, and groups
+    where none passes are left out.  Group columns that the measure ignores
+    are ignored here too: their groups all show the same count.
+    """
+    m = resolve(measure)
+    ignored = set.intersection(*(_excluded(leaf) for leaf in m.leaves))
+    kept = [c for c in by if c not in ignored]
+    each = evaluate(model, [m], by=list(dict.fromkeys([*kept, entity])), filters=filters)
+    found = each.where(passes(F.col(m.name))).groupBy(*kept).agg(
+        blank_if_zero(F.count(F.lit(1))).alias("qualifying_entities")
+    )
+    if len(kept) == len(by):
+        return found
+    groups = evaluate(model, [m], by=by, filters=filters, keep_empty=True).select(*by)
+    counted = join_on_groups(groups, found, kept, how="left")
+    return counted.where(F.col("qualifying_entities").isNotNull()).select(*by, "qualifying_entities")

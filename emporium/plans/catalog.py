@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import model as model_ops
-from emporium.operators.slicing import evaluate
-from emporium.plans import analyses, reports
+from emporium.operators.slicing import count_entities, evaluate
+from emporium.plans import analyses, customers, operations, reports
 from emporium.plans import warehouse as wh
 from emporium.plans.layers import read_layers
 from emporium.plans.quality import QualityChecks, WarehouseTables
@@ -503,3 +503,55 @@ def freight_share_by_state(spark: SparkSession, source: str) -> DataFrame:
 
 def category_size_vs_freight(spark: SparkSession, source: str) -> DataFrame:
     return analyses.category_size_vs_freight(_model(spark, source))
+
+
+# --------------------------------------------------------------- customers
+
+
+def category_cross_sell(spark: SparkSession, source: str) -> DataFrame:
+    return customers.category_cross_sell(_model(spark, source))
+
+
+def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_rfm_scores(_model(spark, source))
+
+
+def complaint_terms(spark: SparkSession, source: str) -> DataFrame:
+    return customers.complaint_terms(read_source(spark, source, "order_reviews"))
+
+
+def count_qualifying_entities(spark: SparkSession, source: str) -> DataFrame:
+    """Sellers with over 500 of completed revenue in a month, per month."""
+    return count_entities(
+        _model(spark, source), "seller_id", "completed_item_revenue", lambda v: v > 500, by=["year_month"]
+    )
+
+
+# -------------------------------------------------------------- operations
+
+
+def open_orders_by_day(spark: SparkSession, source: str) -> DataFrame:
+    return operations.open_orders_by_day(read_layers(spark, source).staging["orders"])
+
+
+def seller_state_delivery_delay(spark: SparkSession, source: str) -> DataFrame:
+    layers = read_layers(spark, source)
+    return operations.seller_state_delivery_delay(layers.staging, layers.tables)
+
+
+def reconcile_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Store incomplete orders as the table ``incomplete_orders``, replacing an earlier one."""
+    layers = read_layers(spark, source)
+    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    return warehouse.replace(operations.incomplete_orders(layers.staging, layers.raw), "quality", "incomplete_orders")
+
+
+def weekly_order_forecast(spark: SparkSession, source: str) -> DataFrame:
+    layers = read_layers(spark, source)
+    return operations.weekly_order_forecast(layers.staging["orders"], layers.tables["dim_customer"])
+
+
+def late_delivery_risk(spark: SparkSession, source: str) -> DataFrame:
+    layers = read_layers(spark, source)
+    deliveries = operations.past_deliveries(layers.staging, layers.tables)
+    return operations.late_delivery_risk(deliveries, new_run_folder(spark, "late-delivery-model"))
