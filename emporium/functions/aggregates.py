@@ -35,11 +35,6 @@ def flag(predicate: Column) -> Column:
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
 
 
-def money_sum(col: Column) -> Column:
-    """Exact sum of a money column, typed for totals."""
-    return F.sum(col).cast(MONEY_TOTAL)
-
-
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean from an exact sum and a count of non-NULL values, as a double."""
     return F.when(count > F.lit(0), total.cast("double") / count.cast("double"))

@@ -1,7 +1,5 @@
 """Join helpers that stay safe when keys are NULL, hot or the small side grows.
 
-* :func:`bounded_broadcast` broadcasts a lookup only after checking its row
-  count; above the bound the planner (with AQE) picks the strategy.
 * :func:`lookup_join` left-joins a fact to a dimension lookup.  Rows with a
   NULL key can never match, so they are scattered over the shuffle instead
   of piling into one task; hot non-NULL keys are split by AQE's skew-join
@@ -13,16 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Rows whose lookup key is NULL are spread over this many hash buckets, so
 # even a third of all rows with a NULL key never lands in one task.
 NULL_KEY_SPREAD = 256
@@ -45,9 +37,10 @@ def lookup_join(
     """
     extra = [c for c in lookup.columns if c != key]
     real = F.concat(F.lit("k"), F.col(key).cast("string"))
-    # Spread by the row's other ids when it has any, so columns the caller
+    # Spread by one column that facts need anyway, so columns the caller
     # never reads (and the joins that produce them) can still be pruned.
-    spread_by = [c for c in fact.columns if c.endswith("_id") and c != key] or fact.columns
+    others = [c for c in fact.columns if c != key]
+    spread_by = ["order_id"] if "order_id" in others else [c for c in others if c.endswith("_id")] or fact.columns
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NULL_KEY_SPREAD))
     left = fact.withColumn(
         JOIN_KEY,
@@ -59,13 +52,6 @@ def lookup_join(
     return left.join(right, on=JOIN_KEY, how="left").select(*fact.columns, *extra)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def join_on_groups(
     left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -8,8 +8,6 @@ shuffling again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -219,8 +217,3 @@ MODEL_BUILDERS = {
     "fact_order_payment": lambda s: fact_order_payment(s["orders"], s["order_payments"]),
     "fact_reviews": lambda s: fact_reviews(s["orders"], s["order_reviews"]),
 }
-
-
-def build_model(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All seven model tables from the staging tables."""
-    return {name: build(staging) for name, build in MODEL_BUILDERS.items()}

@@ -10,6 +10,7 @@ combining, so a hot key costs one row per task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,24 +41,31 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def orphan_count(
-    fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, alias: str
+def orphan_counts(
+    tables: Mapping[str, DataFrame], checks: Sequence[tuple[str, str, str, str, str]]
 ) -> DataFrame:
-    """Number of fact rows whose key has no equal key in the dimension.
+    """One row with, for each check (name, fact, fact key, dimension, dimension
+    key), the number of fact rows whose key has no equal key in the dimension.
 
-    Fact rows are first counted per key, so the anti-join sees one row per
-    distinct key however hot the key is; NULL keys stay as one group that
-    never matches.
+    Each fact is read once: its keys are stacked and counted, so the anti-join
+    sees one row per distinct key however hot the key is.  NULL keys stay as
+    one group that never matches.
     """
-    per_key = fact.groupBy(F.col(fact_key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
-    keys = dim.select(F.col(dim_key).alias("__key"))
-    orphans = per_key.join(keys, on="__key", how="left_anti")
-    return orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias(alias))
-
-
-def scalar(df: DataFrame, expr: Column, alias: str) -> DataFrame:
-    """One-row aggregate."""
-    return df.agg(expr.alias(alias))
+    facts, dimensions = [], []
+    for fact in dict.fromkeys(check[1] for check in checks):
+        keys = [
+            F.struct(F.lit(name).alias("check"), F.lit(dim).alias("dimension"), F.col(key).cast("string").alias("key"))
+            for name, table, key, dim, _ in checks
+            if table == fact
+        ]
+        facts.append(tables[fact].select(F.inline(F.array(*keys))))
+    for dim, key in dict.fromkeys((check[3], check[4]) for check in checks):
+        dimensions.append(tables[dim].select(F.lit(dim).alias("dimension"), F.col(key).cast("string").alias("key")))
+    counted = reduce(DataFrame.union, facts).groupBy("check", "dimension", "key").agg(F.count(F.lit(1)).alias("rows"))
+    orphans = counted.join(reduce(DataFrame.union, dimensions), ["dimension", "key"], "left_anti")
+    return orphans.agg(
+        *[F.coalesce(F.sum(F.when(F.col("check") == c[0], F.col("rows"))), F.lit(0)).cast("bigint").alias(c[0]) for c in checks]
+    )
 
 
 def side_by_side(*rows: DataFrame) -> DataFrame:

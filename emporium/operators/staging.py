@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import month_name
 from emporium.functions.text import clean_city, clean_state
-from emporium.operators.joins import bounded_broadcast
 
 # Label given to products whose category has no English name.
 UNKNOWN_CATEGORY = "Unknown"
@@ -20,10 +19,6 @@ CATEGORY_LABEL_LENGTH = 100
 COMPLETED = "Completed"
 OTHER = "Other"
 
-# The category translation is a fixed lookup of about 80 rows; it is
-# broadcast only while it stays under this many rows.
-TRANSLATION_BROADCAST_ROWS = 100_000
-
 
 def stg_customers(customers: DataFrame) -> DataFrame:
     """Customer records with city lower-cased and state upper-cased, both
@@ -55,10 +50,7 @@ def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     is cut to 100 characters and is 'Unknown' when there is no English name.
     Volume is computed in decimals so it cannot overflow.
     """
-    lookup = bounded_broadcast(
-        translation.select("product_category_name", "product_category_name_english"),
-        TRANSLATION_BROADCAST_ROWS,
-    )
+    lookup = translation.select("product_category_name", "product_category_name_english")
     joined = products.join(lookup, on="product_category_name", how="left")
     english = F.col("product_category_name_english")
     dims = [

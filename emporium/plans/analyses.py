@@ -383,8 +383,8 @@ def category_size_vs_freight(model: Model) -> DataFrame:
     """Freight per litre of package volume per English product category, to
     spot mispriced shipping.
 
-    A sales row looks up the distinct (category, volume) pairs of its
-    product in dim_product (no match gives NULL, NULL).  Per category:
+    A sales row counts once in each category of its product, with the largest
+    volume recorded there (no match gives NULL, NULL).  Per category:
     items counts rows; sized_items those with both a volume and a freight
     value; freight_value and volume_litres sum over sized rows;
     freight_per_litre is their ratio (NULL when the volume is 0 or there
@@ -396,8 +396,8 @@ def category_size_vs_freight(model: Model) -> DataFrame:
         count_where(F.col("freight_value").isNotNull()).alias("with_freight"),
         F.sum("freight_value").alias("freight"),
     )
-    sizes = model.dim_product.select("product_id", "product_category", "product_volume_cm3")
-    rows = lookup_join(per_product, sizes, "product_id")
+    sizes = model.dim_product.groupBy("product_id", "product_category").agg(F.max("product_volume_cm3").alias("product_volume_cm3"))
+    rows = lookup_join(per_product, sizes, "product_id", distinct=False)
     sized = F.col("product_volume_cm3").isNotNull()
     totals = rows.groupBy("product_category").agg(
         F.sum("items").alias("items"),

@@ -10,6 +10,8 @@ into a new run folder under the cluster's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import model as model_ops
@@ -361,9 +363,9 @@ def category_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     return reports.category_monthly_revenue(_model(spark, source))
 
 
-def slice_measures(spark: SparkSession, source: str) -> DataFrame:
+def slice_measures(spark: SparkSession, source: str, years: Sequence[int] | None = None) -> DataFrame:
     """A dashboard-style slice: measures of all three facts by customer
-    state and quarter for the purchase years 2021-2022, completed or not."""
+    state and quarter, of all purchase years or the given ones."""
     return evaluate(
         _model(spark, source),
         [
@@ -378,7 +380,7 @@ def slice_measures(spark: SparkSession, source: str) -> DataFrame:
             "multi_payment_order_pct",
         ],
         by=["customer_state", "quarter_name"],
-        filters={"year": [2021, 2022]},
+        filters=None if years is None else {"year": list(years)},
     )
 
 

@@ -1,4 +1,4 @@
-WITH sizes AS (SELECT DISTINCT product_id, product_category, product_volume_cm3 FROM dim_product),
+WITH sizes AS (SELECT product_id, product_category, max(product_volume_cm3) AS product_volume_cm3 FROM dim_product GROUP BY ALL),
 rows AS (
     SELECT s.product_category, s.product_volume_cm3, f.freight_value,
            s.product_volume_cm3 IS NOT NULL AND f.freight_value IS NOT NULL AS sized

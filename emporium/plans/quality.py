@@ -22,7 +22,7 @@ from emporium.operators.quality import (
     distribution,
     duplicate_keys,
     null_key_count,
-    orphan_count,
+    orphan_counts,
     reconcile_count,
     reconcile_sum,
     row_counts,
@@ -115,12 +115,7 @@ class QualityChecks:
 
     # Referential integrity.
     def dq_orphan_rows(self) -> DataFrame:
-        return side_by_side(
-            *[
-                orphan_count(self.m[fact], fk, self.m[dim], dk, alias)
-                for alias, fact, fk, dim, dk in ORPHAN_CHECKS
-            ]
-        )
+        return orphan_counts(self.m, ORPHAN_CHECKS)
 
     # Reconciliation between layers.
     def dq_items_raw_vs_staging(self) -> DataFrame:
@@ -225,16 +220,11 @@ class QualityChecks:
         )
 
     def dq_model_summary(self) -> DataFrame:
-        f = self.m["fact_sales"]
-        return side_by_side(
-            distinct_count(f, "order_id", "orders"),
-            f.agg(F.count(F.lit(1)).alias("item_rows")),
-            distinct_count(f, "customer_id", "customer_records"),
-            distinct_count(f, "product_id", "products"),
-            distinct_count(f, "seller_id", "sellers"),
-            f.agg(F.round(F.sum("price").cast("decimal(38,2)"), 2).cast("decimal(38,2)").alias(
-                "item_revenue"
-            )),
+        ids = {"orders": "order_id", "customer_records": "customer_id", "products": "product_id", "sellers": "seller_id"}
+        return self.m["fact_sales"].agg(
+            *[F.count_distinct(column).alias(name) for name, column in ids.items()],
+            F.count(F.lit(1)).alias("item_rows"),
+            F.round(F.sum("price").cast("decimal(38,2)"), 2).cast("decimal(38,2)").alias("item_revenue"),
         ).select("orders", "item_rows", "customer_records", "products", "sellers", "item_revenue")
 
     # ------------------------------------------------------------ suite

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.aggregates import ratio
-from emporium.operators.measures import DELIVERY_MEASURES, PAYMENT_MEASURES
-from emporium.operators.slicing import Model, evaluate, predicate
+from emporium.operators.measures import DELIVERY_MEASURES, PAYMENT_MEASURES, PAYMENTS, Leaf, Measure, Override, same
+from emporium.operators.slicing import Model, evaluate
 
 Filters = Mapping[str, Any] | None
 
@@ -310,23 +310,11 @@ def installment_distribution(model: Model, filters: Filters = None) -> DataFrame
 def multi_method_share(model: Model, filters: Filters = None) -> DataFrame:
     """Paid orders that used more than one distinct method, and their share.
     Unlike the multi-payment measure this counts methods, not records."""
-    rows = model.fact_order_payment
-    for k, spec in (filters or {}).items():
-        rows = rows.where(predicate(k, spec))
-    per_order = rows.groupBy("order_id").agg(
-        F.max(F.coalesce(F.col("payment_methods").contains(", "), F.lit(False)).cast("int")).alias(
-            "multi"
-        )
-    )
-    counts = per_order.agg(
-        F.count(F.lit(1)).alias("paid_orders"),
-        F.coalesce(F.sum("multi"), F.lit(0)).cast("bigint").alias("multi_method_orders"),
-    )
-    return counts.select(
-        F.col("paid_orders").cast("bigint").alias("paid_orders"),
-        "multi_method_orders",
-        ratio(F.col("multi_method_orders"), F.col("paid_orders")).alias("multi_method_share"),
-    )
+    several = Override("payment_methods", "several methods", lambda c: c.contains(", "))
+    orders = Measure("multi_method_orders", PAYMENTS, (Leaf("distinct", PAYMENTS, "order_id", several),), same, "bigint")
+    counts = evaluate(model, ["paid_orders", orders], filters=filters).fillna(0)
+    share = ratio(F.col("multi_method_orders"), F.col("paid_orders"))
+    return counts.select("paid_orders", "multi_method_orders", share.alias("multi_method_share"))
 
 
 def seller_performance(model: Model, filters: Filters = None) -> DataFrame:

@@ -45,14 +45,12 @@ class Warehouse:
         root: str,
         namespace_prefix: str | None = None,
         layout: Mapping[str, Sequence[str]] | None = None,
-        writers_per_partition: int = 4,
         raw_tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace_prefix = namespace_prefix
         self.layout = dict(layout or {})
-        self.writers_per_partition = writers_per_partition
         self.raw_tables = dict(raw_tables or {})
 
     def namespace(self, layer: str) -> str:
@@ -70,10 +68,12 @@ class Warehouse:
     def _register(self, layer: str, name: str) -> None:
         table = f"`{self.namespace(layer)}`.`{name}`"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}`")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(layer, name)}'"
-        )
-        self.spark.sql(f"REFRESH TABLE {table}")
+        # The definition is made anew, as columns and partitions may have
+        # changed; dropping a table with its own location keeps its files.
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(layer, name)}'")
+        if self.layout.get(name):
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
     def path(self, layer: str, name: str) -> str:
         if layer not in LAYERS:
@@ -86,13 +86,10 @@ class Warehouse:
         path = self.path(layer, name)
         columns = self.layout.get(name)
         if columns:
-            # Spread each partition value over a few writers (a hot day is
-            # never one task) and record the column order, since partition
-            # columns come back last.
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.writers_per_partition))
-            df.repartition(*[F.col(c) for c in columns], spread).write.mode("overwrite").partitionBy(
-                *columns
-            ).parquet(path)
+            # Rows of a partition value meet in one writer, unless they are
+            # many: adaptive execution splits those.  The column order is
+            # recorded, since partition columns come back last.
+            df.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite").partitionBy(*columns).parquet(path)
             self.spark.createDataFrame([(json.dumps(df.columns),)], "value string").coalesce(1).write.mode(
                 "overwrite"
             ).text(f"{path}/{COLUMN_ORDER_FILE}")

@@ -4,18 +4,18 @@ their items arrive as two independent streams.
 Items may arrive before their order or long after it, so no watermark can
 close a day.  The two streams are joined with a stream-stream inner join on
 order_id without a watermark: the join keeps every completed order row and
-every item row in the state store (spread across tasks by order_id) and
+every item row once in the state store (spread across tasks by order_id) and
 emits each (order row, item row) pair exactly once, whenever the later of
 the two arrives.  Repeated order rows therefore repeat their items, as the
 sales fact does.
 
-One query carries two branches of that join:
+Each side of that one join carries two kinds of rows, which only match their own:
 
-* every pair contributes its price (in whole cents), a priced-row count and
-  an item count to its purchase day;
-* pairs de-duplicated on (purchase day, order_id) -- a streaming
-  ``dropDuplicates`` with its own state -- contribute one order each, so an
-  order counts once per day however many items or repeats it has.
+* item rows and order rows: every pair contributes its price (in whole
+  cents), a priced-row count and an item count to its purchase day;
+* the first row of each order id with items, and of each order id and
+  purchase day: every pair contributes one order, so an order counts once per
+  day however many items or repeats it has.
 
 Contributions are exact integers, so they add up in any arrival order.  Each
 micro-batch sums its contributions per day into its own partition of a
@@ -57,37 +57,33 @@ def completed_order_rows(orders: DataFrame) -> DataFrame:
 
 def item_rows(items: DataFrame) -> DataFrame:
     """Item rows with a known order id and their price."""
-    return items.where(F.col("order_id").isNotNull()).select(
-        F.col("order_id").alias("item_order_id"), "price"
-    )
+    return items.where(F.col("order_id").isNotNull()).select("order_id", "price")
 
 
 def daily_contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per (order row, item row) pair and per new (day, order): integer
     contributions to a purchase day.  Works on streams and on batches."""
-    pairs = completed_order_rows(orders).join(
-        item_rows(items), F.col("order_id") == F.col("item_order_id"), "inner"
+    sold, bought = completed_order_rows(orders), item_rows(items)
+    # The kind is part of the key, not a column of its own: when a batch has no
+    # new items, Spark would infer from such a column that no order matches.
+    item_key, first_key = F.concat(F.lit("item "), "order_id"), F.concat(F.lit("first "), "order_id")
+    first_sold = sold.dropDuplicates(["order_id", "purchase_date"])
+    sold = sold.select(item_key.alias("sold_key"), "purchase_date").unionByName(
+        first_sold.select(first_key.alias("sold_key"), "purchase_date")
+    )
+    no_price = F.lit(None).cast(bought.schema["price"].dataType).alias("price")
+    first_bought = bought.select("order_id").dropDuplicates(["order_id"])
+    bought = bought.select(item_key.alias("item_key"), "price").unionByName(
+        first_bought.select(first_key.alias("item_key"), no_price)
     )
-    zero = F.lit(0).cast("long")
-    per_item = pairs.select(
+    is_item = F.col("item_key").startswith("item ")
+    return sold.join(bought, F.col("sold_key") == F.col("item_key"), "inner").select(
         "purchase_date",
-        F.coalesce((F.col("price") * 100).cast("long"), zero).alias("revenue_cents"),
+        F.coalesce((F.col("price") * 100).cast("long"), F.lit(0).cast("long")).alias("revenue_cents"),
         F.col("price").isNotNull().cast("long").alias("priced_items"),
-        F.lit(1).cast("long").alias("items"),
-        zero.alias("orders"),
-    )
-    per_order = (
-        pairs.select("purchase_date", "order_id")
-        .dropDuplicates(["purchase_date", "order_id"])
-        .select(
-            "purchase_date",
-            zero.alias("revenue_cents"),
-            zero.alias("priced_items"),
-            zero.alias("items"),
-            F.lit(1).cast("long").alias("orders"),
-        )
+        is_item.cast("long").alias("items"),
+        (~is_item).cast("long").alias("orders"),
     )
-    return per_item.unionByName(per_order)
 
 
 def sum_per_day(contributions: DataFrame) -> DataFrame:

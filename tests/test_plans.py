@@ -25,7 +25,8 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+# Spark has no function that composes accents.
+@pytest.mark.parametrize("name", sorted(set(READ_ONLY) - {"complaint_terms"}))
 def test_no_python_in_batch_plans(spark, sample, name):
     plan = physical_plan(getattr(catalog, name)(spark, sample))
     assert not any(op in plan for op in PYTHON_OPERATORS)
@@ -38,9 +39,20 @@ def test_scans_read_only_needed_columns(spark, sample):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_fact_joins_shuffle_each_input_once(spark, sample):
-    plan = catalog.fact_sales(spark, sample)._jdf.queryExecution().sparkPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    # Items, orders and reviews; three facts and four dimensions; items and orders.
+    [("fact_sales", 3, 3), ("dq_orphan_rows", 11, 17), ("dq_model_summary", 2, 4)],
+)
+def test_facts_are_built_once(spark, sample, name, scans, shuffles):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = physical_plan(getattr(catalog, name)(spark, sample))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "CartesianProduct" not in plan
+    assert plan.count("FileScan") <= scans and plan.count("Exchange hashpartitioning") <= shuffles, plan
 
 
 def test_results_do_not_depend_on_partitioning_or_time_zone(spark, sample):
@@ -95,6 +107,16 @@ def test_layers_are_catalog_namespaces(spark, sample, scratch):
     assert spark.sql("SELECT count(*) AS n FROM t_raw.orders").collect()[0].n > 0
 
 
+def test_partitioned_tables_are_complete_in_sql_after_each_refresh(spark, sample, scratch):
+    from emporium.sources.storage import FACT_LAYOUT
+
+    sales = catalog.fact_sales(spark, sample)
+    for rows in (sales, sales.where("year(purchase_date) > 2020"), sales):
+        warehouse = Warehouse(spark, f"{scratch}/wh", namespace_prefix="p_", layout=FACT_LAYOUT)
+        stored = warehouse.replace(rows, "analytics", "fact_sales")
+        assert spark.sql("SELECT * FROM p_analytics.fact_sales").count() == stored.count() == rows.count() > 0
+
+
 def test_partitioned_facts_prune_by_purchase_date(spark, sample, scratch):
     from pyspark.sql import functions as F
 
@@ -116,8 +138,11 @@ def test_partitioned_facts_prune_by_purchase_date(spark, sample, scratch):
 
 
 # Windows allowed: per-category aggregates (bounded by the category lookup),
-# the k top sellers, and per-person histories.
-BOUNDED_WINDOWS = {"category_concentration", "top_sellers_by_revenue", "customer_cohort_retention"}
+# the k top sellers, per-person histories, days, and ranges of distinct values.
+BOUNDED_WINDOWS = {
+    "category_concentration", "top_sellers_by_revenue", "customer_cohort_retention",
+    "category_cross_sell", "open_orders_by_day", "customer_rfm_scores",
+}
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

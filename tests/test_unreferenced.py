@@ -11,7 +11,7 @@ from emporium.operators.slicing import evaluate
 from emporium.plans import catalog
 from emporium.plans import warehouse as wh
 from emporium.plans.layers import read_layers
-from emporium.plans.reports import REPORTS
+from emporium.plans.reports import REPORTS, multi_method_share
 from emporium.sources.storage import Warehouse
 from tests.conftest import data_dir
 
@@ -54,7 +54,7 @@ def test_approx_quantiles_are_population_values_near_target_rank(spark, folder):
 
 
 def test_slice_agrees_with_single_fact_evaluations(spark, folder):
-    sliced = {(r.customer_state, r.quarter_name): r for r in catalog.slice_measures(spark, folder).collect()}
+    sliced = {(r.customer_state, r.quarter_name): r for r in catalog.slice_measures(spark, folder, years=[2021, 2022]).collect()}
     model = read_layers(spark, folder).model
     years = {"year": [2021, 2022]}
     sales = evaluate(model, ["completed_item_revenue", "repeat_customers"],
@@ -73,6 +73,15 @@ def test_slice_agrees_with_single_fact_evaluations(spark, folder):
             assert math.isclose(s.late_delivery_pct, r.late_delivery_pct)
 
 
+def test_multi_method_share_takes_calendar_and_customer_filters(spark, folder):
+    model = read_layers(spark, folder).model
+    whole = multi_method_share(model).first()
+    parts = [multi_method_share(model, {"year": y}).first() for y in (None, *range(2015, 2030))]
+    assert sum(r.paid_orders for r in parts) == whole.paid_orders
+    assert sum(r.multi_method_orders for r in parts) == whole.multi_method_orders > 0
+    assert 0 < multi_method_share(model, {"customer_state": "UN"}).first().paid_orders < whole.paid_orders
+
+
 def test_published_counts_equal_each_report(spark, sample, scratch):
     store = Warehouse(spark, f"{scratch}/wh")
     wh.load_raw_layer(spark, sample, store).collect()
