@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text_arrays import Buffer, PrefixHashes, buffers, byte_class, byte_values, mix, utf8, words
+from emporium.llm.text_arrays import Buffer, PrefixHashes, buffers, byte_class, mix, utf8, words
 
 #: Units that may follow a number.
 UNITS = (
