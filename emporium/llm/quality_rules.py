@@ -24,6 +24,8 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_SPREAD = (0.3, 0.1, 0.06, 0.1, 0.12)
 #: Median of the chi-squared distribution with five degrees of freedom.
 CHI2_MEDIAN = 4.351
+#: Its 0.9999 quantile: one in 10,000 documents of a normal bulk lies farther out.
+CHI2_FAR = 25.745
 #: Share of a group's rows that its estimate rests on, and how often it is refined.
 BULK, STEPS = 0.75, 3
 #: Groups with fewer rows are judged together.
@@ -74,7 +76,7 @@ def _repeated_words(buffer: Buffer, width: int = 5) -> list[int]:
     return np.bincount(found.text[inside], minlength=len(buffer.starts)).tolist()
 
 
-def judge(documents: DataFrame, least_words: int = 10, most_repeated: float = 0.2, cutoff: float = 60.0) -> DataFrame:
+def judge(documents: DataFrame, least_words: int = 10, most_repeated: float = 0.2, cutoff: float = CHI2_FAR) -> DataFrame:
     """Statistics of each document with ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts under ``least_words`` words or with more than

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from emporium.llm.quality_rules import judge, text_statistics
+from pyspark.sql import functions as F
+
+from emporium.llm.quality_rules import judge, judged_documents, text_statistics
+from tests.conftest import data_dir
 from tests.llm.corpus import by_id, documents, odd_texts
 
 
@@ -43,3 +46,13 @@ def test_few_rows_are_not_judged_and_empty_table(spark):
     few = documents(spark, [" ".join(f"{c}{i}%%" for i in range(30)) for c in "abc"])
     assert all(r.kept for r in judge(few).collect())
     assert judge(few.filter("doc_id < 0")).count() == 0
+
+
+def test_labelled_documents_are_told_apart(spark):
+    """The labels take no part in the estimate."""
+    source = str(data_dir() / "sf0.1")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    judged = judged_documents(spark, source).filter("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] <= 0.05
+    assert kept[1] >= 0.995
