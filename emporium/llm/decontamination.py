@@ -1,13 +1,15 @@
 """Find benchmark items in documents, even with other numbers, names or units.
 
 Words become *templates*: numbers, names and units turn into placeholders of
-their type.  Windows of template words join by hash.  Along each alignment of
-an item and a document, a value of the item must always stand for the same
-value in the document; otherwise the match is chance.
+their type.  A capitalised word that opens a sentence may be a name or not, so
+it is read both ways.  Windows of template words join by hash.  Along each
+alignment of an item and a document, a value of the item must always stand for
+the same value in the document; otherwise the match is chance.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +28,8 @@ UNITS = (
 NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 #: Benchmark windows sent to every task at once, 8 bytes each; a larger benchmark takes several passes.
 WINDOWS_PER_PASS = 1 << 20
+#: Windows whose readings a task holds at once.
+WINDOWS_AT_ONCE = 1 << 16
 
 LETTERS = bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -38,8 +42,8 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(words(buffer, byte_class(LETTERS), LOWER).hashes)
 
 
-def _templates(buffer: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and template of each word.
+def _templates(buffer: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and template of each word, and whether it may be a name that opens a sentence.
 
     A number starts with a digit.  A unit follows a number.  A name has one
     leading capital, within a sentence.
@@ -48,46 +52,104 @@ def _templates(buffer: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, starts = buffer.data, found.starts
     template = found.hashes.copy()
     if not len(starts):
-        return found.text, found.hashes, template
+        return found.text, found.hashes, template, np.zeros(0, bool)
     is_number = (data[starts] >= 48) & (data[starts] <= 57)
     upper = (data >= 65) & (data <= 90)
     ends = np.r_[0, np.cumsum(ENDS_SENTENCE[data])]
     begins = np.r_[True, (found.text[1:] != found.text[:-1]) | (ends[starts[1:]] > ends[found.ends[:-1]])]
-    is_name = upper[starts] & ~upper[starts + 1] & ~begins
+    capitalised = upper[starts] & ~upper[starts + 1]
+    is_name = capitalised & ~begins
     is_unit = np.r_[False, is_number[:-1] & ~begins[1:]] & np.isin(found.hashes, _unit_hashes())
     template[is_name], template[is_unit], template[is_number] = NAME, UNIT, NUMBER
-    return found.text, found.hashes, template
+    return found.text, found.hashes, template, capitalised & begins
 
 
-def template_windows(texts: DataFrame, key: str, text: str, width: int, only: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``width`` template words: ``key``, ``at``, ``window`` (hash) and ``slots`` (hashes of replaced words).
+def _readings(template: np.ndarray, opener: np.ndarray, starts: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows at ``starts`` with every choice of their openers read as names.
 
-    A window needs two words that aren't placeholders.  ``only`` keeps windows
-    with these hashes, sorted.
+    Yields starts, hashes, hashes without such names, and the choices as bits.
+    Each reading keeps two words that aren't placeholders.
     """
+    plain = PrefixHashes(template, 2).windows(width)
+    change = PrefixHashes(np.where(opener, NAME - template, np.uint64(0)), 2)
+    literal = np.r_[0, np.cumsum(template > NAME)]
+    for first in range(0, len(starts), WINDOWS_AT_ONCE):
+        at = starts[first : first + WINDOWS_AT_ONCE]
+        left = literal[at + width] - literal[at]
+        at, left = at[left >= 2], left[left >= 2]
+        hashes, named = plain[at], np.zeros(len(at), np.int64)
+        for i in range(width):
+            more = np.flatnonzero(opener[at + i] & (left > 2))
+            begin = at[more]
+            renamed = hashes[more] + change.ranges(begin, begin + i + 1) - change.ranges(begin, begin + i)
+            at, left = np.r_[at, begin], np.r_[left, left[more] - 1]
+            hashes, named = np.r_[hashes, renamed], np.r_[named, named[more] | (1 << i)]
+        yield at, mix(hashes).view(np.int64), mix(plain[at]).view(np.int64), named
+
+
+def template_windows(texts: DataFrame, key: str, text: str, width: int, only: np.ndarray | None = None) -> DataFrame:
+    """Windows of ``width`` template words, once for each reading of their openers.
+
+    ``key``; ``at``; ``window``, the hash; ``plain``, the hash with openers as
+    they are written; ``named``, whether any is read as a name; ``slots`` and
+    ``places``, hashes and positions of replaced words.  A unit changes with
+    its number, so a window that begins with a unit has the number before it
+    as a slot too.  A window needs two words that aren't placeholders.
+    ``only`` keeps windows with these hashes, sorted.
+    """
+    schema = f"`{key}` {dict(texts.dtypes)[key]}, at long, window long, plain long, named boolean, slots array<long>, places array<long>"
+    names = [key, "at", "window", "plain", "named", "slots", "places"]
+    offsets = np.arange(-1, width)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for buffer in buffers(utf8(batch[text])):
-                number, hashes, template = _templates(buffer)
+                number, hashes, template, opener = _templates(buffer)
                 count = max(0, len(number) - width + 1)
-                literal = np.r_[0, np.cumsum(template > NAME)]
-                good = (number[width - 1 :] == number[:count]) & (literal[width:] - literal[:count] >= 2)
-                windows = mix(PrefixHashes(template, 2).windows(width)).view(np.int64)
-                if only is not None:
-                    good &= only[np.minimum(np.searchsorted(only, windows), len(only) - 1)] == windows
-                at = np.flatnonzero(good)
-                firsts = np.searchsorted(number, number[at])
-                slots = [hashes[i : i + width][template[i : i + width] <= NAME].view(np.int64).tolist() for i in at.tolist()]
-                keys = batch[key].take(pa.array(buffer.first + number[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(at - firsts), pa.array(windows[at]), pa.array(slots, pa.list_(pa.int64()))], [key, "at", "window", "slots"]
-                )
-
-    schema = f"`{key}` {dict(texts.dtypes)[key]}, at long, window long, slots array<long>"
+                inside = np.flatnonzero(number[width - 1 :] == number[:count])
+                for at, windows, plain, named in _readings(template, opener, inside, width):
+                    if only is not None:
+                        hit = only[np.minimum(np.searchsorted(only, windows), len(only) - 1)] == windows
+                        at, windows, plain, named = at[hit], windows[hit], plain[hit], named[hit]
+                    near = at[:, None] + offsets
+                    replaced = (template[near] <= NAME) | ((named[:, None] << 1 >> (offsets + 1) & 1) > 0)
+                    replaced[:, 0] = template[at] == UNIT
+                    ends = pa.array(np.r_[0, np.cumsum(replaced.sum(axis=1))], pa.int32())
+                    first = np.searchsorted(number, number[at])
+                    slots = pa.ListArray.from_arrays(ends, pa.array(hashes[near[replaced]].view(np.int64)))
+                    places = pa.ListArray.from_arrays(ends, pa.array((near - first[:, None])[replaced]))
+                    keys = batch[key].take(pa.array(buffer.first + number[at]))
+                    columns = [keys, *map(pa.array, (at - first, windows, plain, named > 0)), slots, places]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
     return texts.select(key, text).mapInArrow(find, schema)
 
 
+def fitting_windows(windows: list[dict], width: int) -> tuple[list[int], int]:
+    """Windows of one alignment whose values fit together, and their longest run in words.
+
+    None do if a value has several replacements; openers read as names count
+    only where they are replaced as in most places.
+    """
+    meanings = defaultdict(lambda: defaultdict(set))
+    certain = defaultdict(set)
+    for window in windows:
+        for place, item, document in zip(window["places"], window["slots"], window["theirs"], strict=True):
+            meanings[item][document].add(place)
+            if not window["named"]:
+                certain[item].add(document)
+    usual = set()
+    for item, found in meanings.items():
+        total = len(set().union(*found.values()))
+        usual |= {(item, document) for document, places in found.items() if 2 * len(places) > total}
+    pairs = [set(zip(window["slots"], window["theirs"], strict=True)) for window in windows]
+    usually = [w for w, values in zip(windows, pairs, strict=True) if values <= usual]
+    if all(len(found) == 1 for found in certain.values()):
+        kept = {w["plain"] for w in usually} | {w["plain"] for w in windows if not w["named"]}
+        return list(kept), len(kept) + width - 1 if kept else 0
+    return [], 0
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least_share: float = 0.8, least_run: int = 13) -> DataFrame:
     """Pairs of document and benchmark item that it contains.
 
@@ -100,7 +162,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
     without an id are ignored, as are other columns.
     """
     items = template_windows(benchmark.filter("item_id is not null"), "item_id", "text", width).distinct().checkpoint()
-    totals = items.groupBy("item_id").agg(F.countDistinct("window").alias("total"))
+    totals = items.groupBy("item_id").agg(F.countDistinct("plain").alias("total"))
     documents = documents.filter("doc_id is not null")
     matched = [_matches(documents, items, hashes, width) for hashes in _passes(items)]
     if not matched:
@@ -108,17 +170,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
     pairs = matched[0]
     for more in matched[1:]:
         pairs = pairs.union(more)
-    # One row for each alignment, with the item's values and what they stand for.
-    aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("window").alias("windows"), F.flatten(F.collect_set("values")).alias("values")
-    )
-    values = F.array_distinct("values")
-    consistent = aligned.filter(F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["item"]))))
-    found = consistent.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("windows"), F.max(F.size("windows")).alias("run")
-    )
+    aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("match").alias("matches"))
+    kinds = dict(aligned.dtypes)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fitting = [fitting_windows(matches, width) for matches in batch["matches"].to_pylist()]
+            windows, runs = pa.array([w for w, _ in fitting], pa.list_(pa.int64())), pa.array([run for _, run in fitting], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], windows, runs], ["doc_id", "item_id", "windows", "run"])
+
+    fitting = aligned.mapInArrow(fit, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, windows array<long>, run long")
+    found = fitting.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("windows"), F.max("run").alias("run"))
     share = F.col("windows") / F.col("total")
-    run = (F.col("run") + width - 1).cast("long")
+    run = F.col("run")
     return found.join(totals, "item_id").filter((share >= least_share) | (run >= least_run)).select("doc_id", "item_id", share.alias("share"), run.alias("longest_run"))
 
 
@@ -134,10 +198,10 @@ def _passes(items: DataFrame) -> Iterator[np.ndarray]:
 
 def _matches(documents: DataFrame, items: DataFrame, hashes: np.ndarray, width: int) -> DataFrame:
     """Windows that a document and an item share, with the values that replace each other."""
-    mine = template_windows(documents, "doc_id", "text", width, only=hashes).withColumnRenamed("slots", "theirs")
+    mine = template_windows(documents, "doc_id", "text", width, only=hashes).select("doc_id", "at", "window", F.col("slots").alias("theirs"))
     other = items.withColumnRenamed("at", "item_at")
-    values = F.zip_with("slots", "theirs", lambda item, document: F.struct(item.alias("item"), document.alias("document")))
-    return mine.join(other, "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "window", values.alias("values"))
+    match = F.struct("item_at", "plain", "named", "places", "slots", "theirs").alias("match")
+    return mine.join(other, "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), match)
 
 
 def without_leaks(documents: DataFrame, leaks: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

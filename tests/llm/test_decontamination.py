@@ -22,6 +22,15 @@ def test_slots_must_be_consistent(spark):
     assert leaks(spark, texts, [ITEM, "", "1 2 3 4 5 6", ITEM[:20], None]) == {(0, 0), (1, 0)}
 
 
+def test_names_may_open_a_sentence(spark):
+    # Made up for the test.
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    changed = "Anna has 7 apples. Anna buys 4 more apples. How many apples does Anna have now?"
+    lower = item.replace(". How", ", how")
+    other = "Anna sold 7 pears. Then it rained for 4 days. How many pears does she want?"
+    assert leaks(spark, [changed, lower, other], [item]) == {(0, 0), (1, 0)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, ["a b c d e f"], []) == set()
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
