@@ -3,8 +3,9 @@
 Words become *templates*: numbers, names and units turn into placeholders of
 their type.  A capitalised word that opens a sentence may be a name or not, so
 it is read both ways.  Windows of template words join by hash.  Along each
-alignment of an item and a document, a value of the item must always stand for
-the same value in the document; otherwise the match is chance.
+alignment of an item and a document, a value of the item should always stand
+for the same value in the document; windows where it doesn't may match by
+chance and don't count.
 """
 
 from __future__ import annotations
@@ -128,8 +129,9 @@ def template_windows(texts: DataFrame, key: str, text: str, width: int, only: np
 def fitting_windows(windows: list[dict], width: int) -> tuple[list[int], int]:
     """Windows of one alignment whose values fit together, and their longest run in words.
 
-    None do if a value has several replacements; openers read as names count
-    only where they are replaced as in most places.
+    A value of the item stands for what it is replaced by in most places.  If
+    values contradict each other, windows with other replacements are left
+    out, or else all that aren't verbatim, and a run must be in one piece.
     """
     meanings = defaultdict(lambda: defaultdict(set))
     certain = defaultdict(set)
@@ -147,7 +149,19 @@ def fitting_windows(windows: list[dict], width: int) -> tuple[list[int], int]:
     if all(len(found) == 1 for found in certain.values()):
         kept = {w["plain"] for w in usually} | {w["plain"] for w in windows if not w["named"]}
         return list(kept), len(kept) + width - 1 if kept else 0
-    return [], 0
+    verbatim = [w for w, values in zip(windows, pairs, strict=True) if all(item == document for item, document in values)]
+    kept = max(({w["plain"] for w in part} for part in (usually, verbatim)), key=len)
+    longest = max(_longest_stretch({w["item_at"] for w in part}) for part in (usually, verbatim))
+    return list(kept), longest + width - 1 if longest else 0
+
+
+def _longest_stretch(positions: set[int]) -> int:
+    """Most consecutive numbers among ``positions``."""
+    longest = length = 0
+    for at in sorted(positions):
+        length = length + 1 if at - 1 in positions else 1
+        longest = max(longest, length)
+    return longest
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least_share: float = 0.8, least_run: int = 13) -> DataFrame:

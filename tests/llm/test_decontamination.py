@@ -31,6 +31,15 @@ def test_names_may_open_a_sentence(spark):
     assert leaks(spark, [changed, lower, other], [item]) == {(0, 0), (1, 0)}
 
 
+def test_one_contradiction_leaves_the_rest(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    words[15], words[45] = "5", "5"
+    item = " ".join(words)
+    near_copy = " ".join([*words[:45], "6", *words[46:]])
+    reparameterised = " ".join([*words[:15], "7", *words[16:45], "9", *words[46:]])
+    assert leaks(spark, [near_copy, reparameterised], [item]) == {(0, 0), (1, 0)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, ["a b c d e f"], []) == set()
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
