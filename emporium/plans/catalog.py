@@ -2,10 +2,10 @@
 
 ``source`` is the folder holding the raw exports (``{table}.parquet``).
 Read-only queries build their plan over the raw files lazily, so Catalyst
-prunes every column and join they do not use.  Jobs that write tables
-(loads, rebuilds, the quality suite, report publishing and streams) write
-into a new run folder under the cluster's shared folder
-(``spark.checkpoint.dir``).
+prunes every column and join they do not use.  Jobs that write tables keep
+them under the cluster's shared folder (``spark.checkpoint.dir``), in a folder
+of their own for each source, and replace them on a rerun.  Streams start
+afresh in a new folder.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import model as model_ops
 from emporium.operators.slicing import count_entities, evaluate
-from emporium.plans import analyses, customers, operations, reports
+from emporium.plans import analyses, customers, operations, reports, sellers
 from emporium.plans import warehouse as wh
 from emporium.plans.layers import read_layers
 from emporium.plans.quality import QualityChecks, WarehouseTables
 from emporium.sources.raw import read_source, read_sources, schema_violations
 from emporium.sources.schemas import RAW_TABLE_NAMES, TEXT_LIMITS
-from emporium.sources.storage import Warehouse, new_run_folder
+from emporium.sources.storage import Warehouse, job_folder, new_run_folder
 from emporium.streaming.daily_reviews import run_daily_review_scores
 from emporium.streaming.daily_sales import run_daily_completed_sales
 
@@ -36,41 +36,41 @@ def _model(spark: SparkSession, source: str):
     return read_layers(spark, source).model
 
 
-def _loaded_warehouse(spark: SparkSession, source: str) -> Warehouse:
-    """A new warehouse whose raw layer is the source itself."""
+def _loaded_warehouse(spark: SparkSession, source: str, job: str) -> Warehouse:
+    """The job's warehouse, whose raw layer is the source itself."""
     raw = {RAW_TABLE_NAMES[t]: df for t, df in read_sources(spark, source).items()}
-    return Warehouse(spark, new_run_folder(spark, "warehouse"), raw_tables=raw)
+    return Warehouse(spark, job_folder(spark, job, source), raw_tables=raw)
 
 
 # ---------------------------------------------------------- warehouse jobs
 
 
 def load_raw_layer(spark: SparkSession, source: str) -> DataFrame:
-    return wh.load_raw_layer(spark, source, Warehouse(spark, new_run_folder(spark, "warehouse")))
+    return wh.load_raw_layer(spark, source, Warehouse(spark, job_folder(spark, "load-raw-layer", source)))
 
 
 def build_staging_layer(spark: SparkSession, source: str) -> DataFrame:
-    return wh.build_staging_layer(_loaded_warehouse(spark, source))
+    return wh.build_staging_layer(_loaded_warehouse(spark, source, "build-staging-layer"))
 
 
 def build_dimensional_model(spark: SparkSession, source: str) -> DataFrame:
-    warehouse = _loaded_warehouse(spark, source)
+    warehouse = _loaded_warehouse(spark, source, "build-dimensional-model")
     wh.build_staging_layer(warehouse)
     return wh.build_dimensional_model(warehouse)
 
 
 def refresh_warehouse(spark: SparkSession, source: str) -> DataFrame:
-    return wh.refresh_warehouse(_loaded_warehouse(spark, source))
+    return wh.refresh_warehouse(_loaded_warehouse(spark, source, "refresh-warehouse"))
 
 
 def run_quality_suite(spark: SparkSession, source: str) -> DataFrame:
-    warehouse = _loaded_warehouse(spark, source)
+    warehouse = _loaded_warehouse(spark, source, "run-quality-suite")
     wh.refresh_warehouse(warehouse)
     return wh.run_quality_suite(warehouse).summary
 
 
 def publish_report_datasets(spark: SparkSession, source: str) -> DataFrame:
-    warehouse = _loaded_warehouse(spark, source)
+    warehouse = _loaded_warehouse(spark, source, "publish-report-datasets")
     wh.refresh_warehouse(warehouse)
     return wh.publish_report_datasets(warehouse)
 
@@ -544,7 +544,7 @@ def seller_state_delivery_delay(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_orders(spark: SparkSession, source: str) -> DataFrame:
     """Store incomplete orders as the table ``incomplete_orders``, replacing an earlier one."""
     layers = read_layers(spark, source)
-    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, job_folder(spark, "reconcile-orders", source))
     return warehouse.replace(operations.incomplete_orders(layers.staging, layers.raw), "quality", "incomplete_orders")
 
 
@@ -556,4 +556,15 @@ def weekly_order_forecast(spark: SparkSession, source: str) -> DataFrame:
 def late_delivery_risk(spark: SparkSession, source: str) -> DataFrame:
     layers = read_layers(spark, source)
     deliveries = operations.past_deliveries(layers.staging, layers.tables)
-    return operations.late_delivery_risk(deliveries, new_run_folder(spark, "late-delivery-model"))
+    return operations.late_delivery_risk(deliveries, job_folder(spark, "late-delivery-risk", source))
+
+
+# ----------------------------------------------------------------- sellers
+
+
+def seller_score_at_purchase(spark: SparkSession, source: str) -> DataFrame:
+    return sellers.seller_score_at_purchase(read_layers(spark, source).raw)
+
+
+def seller_backlog_at_purchase(spark: SparkSession, source: str) -> DataFrame:
+    return sellers.seller_backlog_at_purchase(read_layers(spark, source).raw)

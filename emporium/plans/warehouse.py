@@ -27,8 +27,10 @@ from emporium.sources.storage import Warehouse
 SOURCE_BY_RAW_NAME = {v: k for k, v in RAW_TABLE_NAMES.items()}
 
 
-def _counts(warehouse: Warehouse, layer: str, names, prefix: str) -> DataFrame:
-    return row_counts({n: warehouse.table(layer, n) for n in names}, prefix)
+def _counts(warehouse: Warehouse, layer: str, names, prefix: str = "", label: str = "table_name") -> DataFrame:
+    """Rows of each stored table, counted now: a later run replaces the tables."""
+    counts = row_counts({n: warehouse.table(layer, n) for n in names}, prefix).withColumnRenamed("table_name", label)
+    return warehouse.spark.createDataFrame(counts.collect(), counts.schema)
 
 
 def load_raw_layer(
@@ -106,7 +108,9 @@ def run_quality_suite(warehouse: Warehouse) -> QualityReport:
         WarehouseTables(raw_tables(warehouse), staging_tables(warehouse), model_tables(warehouse))
     )
     written = warehouse.replace_all({**checks.profiles(), "check_summary": checks.deviations()}, "quality")
+    # One row per check, read now: a later run replaces the table.
     summary = written.pop("check_summary")
+    summary = warehouse.spark.createDataFrame(summary.collect(), summary.schema)
     return QualityReport(summary, written)
 
 
@@ -115,5 +119,4 @@ def publish_report_datasets(warehouse: Warehouse) -> DataFrame:
     each report table, and return ``report_name, row_count``."""
     model = stored_model(warehouse)
     warehouse.replace_all({name: build(model) for name, build in REPORTS.items()}, "reports")
-    counts = row_counts({n: warehouse.table("reports", n) for n in REPORTS})
-    return counts.withColumnRenamed("table_name", "report_name")
+    return _counts(warehouse, "reports", REPORTS, label="report_name")

@@ -8,6 +8,7 @@ written table back, which also cuts the lineage between layers.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
@@ -151,6 +152,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job over one source, under the shared scratch folder.
+
+    It is the same on every run, so a rerun replaces the tables of the last one.
+    """
+    return f"{shared_folder(spark)}/emporium/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run has used, under the shared scratch folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
