@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import model as model_ops
 from emporium.operators.slicing import count_entities, evaluate
-from emporium.plans import analyses, customers, operations, reports, sellers
+from emporium.plans import analyses, audience, customers, operations, profile, reports, sellers
 from emporium.plans import warehouse as wh
 from emporium.plans.layers import read_layers
 from emporium.plans.quality import QualityChecks, WarehouseTables
@@ -25,6 +25,7 @@ from emporium.sources.schemas import RAW_TABLE_NAMES, TEXT_LIMITS
 from emporium.sources.storage import Warehouse, job_folder, new_run_folder
 from emporium.streaming.daily_reviews import run_daily_review_scores
 from emporium.streaming.daily_sales import run_daily_completed_sales
+from emporium.streaming.late_orders import run_late_order_alerts
 
 
 def _checks(spark: SparkSession, source: str) -> QualityChecks:
@@ -79,6 +80,10 @@ def raw_schema_violations(spark: SparkSession, source: str) -> DataFrame:
     return schema_violations(read_sources(spark, source, tables=list(TEXT_LIMITS)))
 
 
+def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
+    return profile.profile_columns(read_sources(spark, source))
+
+
 def _raw(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_source(spark, source, table)
 
@@ -134,6 +139,10 @@ def stream_daily_review_scores(spark: SparkSession, source: str) -> DataFrame:
     return run_daily_review_scores(spark, source, new_run_folder(spark, "daily-reviews"))
 
 
+def stream_late_order_alerts(spark: SparkSession, source: str) -> DataFrame:
+    return run_late_order_alerts(spark, source, new_run_folder(spark, "late-order-alerts"))
+
+
 # ----------------------------------------------------------------- staging
 
 
@@ -568,3 +577,18 @@ def seller_score_at_purchase(spark: SparkSession, source: str) -> DataFrame:
 
 def seller_backlog_at_purchase(spark: SparkSession, source: str) -> DataFrame:
     return sellers.seller_backlog_at_purchase(read_layers(spark, source).raw)
+
+
+# ---------------------------------------------------------------- audience
+
+
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Store the cube as the table ``sales_cube``, replacing an earlier one."""
+    warehouse = Warehouse(spark, job_folder(spark, "sales-cube", source))
+    return warehouse.replace(audience.sales_cube(_model(spark, source)), "reports", "sales_cube")
+
+
+def active_customers_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Store a summary of buyers per purchase date as the table ``daily_buyers``, and count from it."""
+    warehouse = Warehouse(spark, job_folder(spark, "active-customers", source))
+    return audience.active_customers_by_day(warehouse.replace(audience.daily_buyers(_model(spark, source)), "reports", "daily_buyers"))
