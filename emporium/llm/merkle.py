@@ -97,8 +97,9 @@ def numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each row's ``place`` (from 0) in its ``tree`` by ``order``, and the tree's ``total``.
 
     Rows are sorted in ranges; what comes before a range is added up per range, so a tree of any size is spread evenly.
+    The leaves are stored first, as finding the ranges reads them once more.
     """
-    ranged = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    ranged = leaves.checkpoint().repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
     # Stored, since a repeated task could deal the ranges anew.
     ranged = ranged.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright("at", ROW_BITS)
