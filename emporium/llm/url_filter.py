@@ -75,6 +75,10 @@ def _labels(host: str) -> Column:
     return F.reverse(F.split(host, r"\."))
 
 
+def _cell(number: Column) -> Column:
+    return F.concat_ws(" ", number.cast("string"), "under")
+
+
 def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """The verdict on each ``url`` by the longest rule that fits it.
 
@@ -103,24 +107,25 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     places = places.where(F.lit(longest > 0)).select("host", "path", F.explode(parents).alias("under"))
 
     # A host with many addresses is swept in several cells, each with all rules of the host.
+    # A cell is one key of its own: Spark would leave rows that are dealt by host where they are.
     rules_of = known.groupBy("under").agg(F.count("*").alias("rules"))
     cells = F.ceil(F.col("places") / F.greatest("rules", F.lit(CELL_ROWS))).cast("int")
     hosts = places.groupBy("under").agg(F.count("*").alias("places")).join(rules_of, "under").select("under", cells.alias("cells"))
-    places = places.join(hosts, "under").withColumn("cell", F.pmod(F.hash("host", "path"), "cells"))
-    known = known.join(hosts, "under").withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    places = places.join(hosts, "under").withColumn("cell", _cell(F.pmod(F.hash("host", "path"), "cells")))
+    known = known.join(hosts, "under").withColumn("number", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).withColumn("cell", _cell(F.col("number")))
 
     def event(frame: DataFrame, path: str, step: int, behind: bool = False) -> DataFrame:
         key = F.encode(F.concat("under", path), "UTF-8")
         place = [F.col(c) if c in frame.columns else F.lit(None).cast("string").alias(c) for c in ("host", "path")]
         rule = F.col("rule") if step > 0 else F.lit(None).cast(known.schema["rule"].dataType)
-        return frame.select("under", "cell", (F.concat(key, F.lit(BEHIND)) if behind else key).alias("key"), F.lit(step).alias("step"), rule.alias("rule"), *place)
+        return frame.select("cell", (F.concat(key, F.lit(BEHIND)) if behind else key).alias("key"), F.lit(step).alias("step"), rule.alias("rule"), *place)
 
     events = event(known, "rule.path", 1).union(event(known, "rule.path", -1, behind=True)).union(event(places, "path", 0))
     # Rules open before the addresses that equal them.
     order = [F.col("key"), F.desc("step")]
-    depth = F.sum("step").over(Window.partitionBy("under", "cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    depth = F.sum("step").over(Window.partitionBy("cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     # The top of the stack is the rule that was last to open at the present depth.
-    top = Window.partitionBy("under", "cell", "depth").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    top = Window.partitionBy("cell", "depth").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     swept = events.withColumn("depth", depth).withColumn("rule", F.last("rule", ignorenulls=True).over(top))
     fitting = swept.where("host is not null and depth > 0")
     length = F.struct(F.length("rule.host") + F.length("rule.path"), F.length("rule.host"))

@@ -71,3 +71,18 @@ def test_pages_match_sql(spark):
 def test_sweep_stays_in_the_jvm(spark):
     plan = judged_pages(spark, str(data_dir() / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not [word for word in ("Python", "Arrow", "ExistingRDD", "html") if word in plan]
+
+
+def test_frequent_host_is_swept_in_several_tasks(spark, monkeypatch):
+    """Even where the addresses were joined by host, the sweep deals them anew."""
+    monkeypatch.setattr(url_filter, "CELL_ROWS", 16)
+    pages = spark.range(2000).selectExpr("concat('http://a.com/', id) AS url")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = judge_urls(pages, rule_table(spark, [("com", "/1", "block")]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    window = plan[plan.index("Window"):]
+    assert window[window.index("Exchange"):].startswith("Exchange hashpartitioning(cell#")
