@@ -527,6 +527,11 @@ def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_rfm_scores(_model(spark, source))
 
 
+def repeat_purchase_chance(spark: SparkSession, source: str) -> DataFrame:
+    folder = job_folder(spark, "repeat-purchase-chance", source)
+    return customers.repeat_purchase_chance(_model(spark, source), folder)
+
+
 def complaint_terms(spark: SparkSession, source: str) -> DataFrame:
     return customers.complaint_terms(read_source(spark, source, "order_reviews"))
 
@@ -564,8 +569,10 @@ def weekly_order_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def late_delivery_risk(spark: SparkSession, source: str) -> DataFrame:
     layers = read_layers(spark, source)
-    deliveries = operations.past_deliveries(layers.staging, layers.tables)
-    return operations.late_delivery_risk(deliveries, job_folder(spark, "late-delivery-risk", source))
+    folder = job_folder(spark, "late-delivery-risk", source)
+    # Stored, since the joined orders are read to find the cut, to learn and to score.
+    deliveries = operations.past_deliveries(layers.staging, layers.tables).checkpoint()
+    return operations.late_delivery_risk(deliveries, folder)
 
 
 # ----------------------------------------------------------------- sellers

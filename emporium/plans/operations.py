@@ -20,7 +20,7 @@ WEEKS = 8
 #: Share of past orders that the late-delivery model learns from.
 LEARNED_SHARE = 0.8
 #: What is known of an order when it is bought.
-RISK_FACTORS = ["promised_days", "log_promised_days", "items", "other_state"]
+RISK_FACTORS = ["promised_days", "log_promised_days", "log_items", "other_state"]
 
 
 def open_orders_by_day(orders: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def past_deliveries(staging: Mapping[str, DataFrame], tables: Mapping[str, DataF
         "is_late_delivery",
         days.cast("double").alias("promised_days"),
         F.log1p(F.greatest(days, F.lit(0))).alias("log_promised_days"),
-        F.least(F.coalesce("items", F.lit(0)), F.lit(10)).cast("double").alias("items"),
+        F.log1p(F.coalesce("items", F.lit(0))).alias("log_items"),
         F.coalesce(F.col("seller_state") != F.col("customer_state"), F.lit(True)).cast("double").alias("other_state"),
     )
 

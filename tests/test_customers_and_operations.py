@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime
 from collections import defaultdict
 
 import pytest
 from pyspark.ml import PipelineModel
 
-from emporium.operators.slicing import count_entities, evaluate
+from emporium.operators.slicing import Model, count_entities, evaluate
 from emporium.plans import catalog, customers, operations
 from emporium.plans.layers import read_layers
 from tests.conftest import data_dir
@@ -90,5 +91,36 @@ def test_terms_ignore_case_and_the_way_accents_are_stored(spark):
 
 def test_scores_of_ties_and_missing_values(spark):
     rows = spark.createDataFrame([(v,) for v in [None, None, 1, 1, 1, 2, 3, 3, 3, 9]], "v int")
-    assert customers.fifth_starts(rows, "v").first().starts == [1, 2, 3, 9]
-    assert customers.fifth_starts(rows.where("v is null"), "v").first().starts == [None] * 4
+    scores = rows.selectExpr("'all' AS score", "v AS value").union(rows.where("v is null").selectExpr("'none'", "v"))
+    assert customers.fifth_starts(scores).first().starts == {"all": [1, 2, 3, 9], "none": [None] * 4}
+
+
+def _ranked_right(scores):
+    """Share of pairs of one who came back and one who didn't where the former has the higher score."""
+    came = [value for value, again in scores if again]
+    stayed = sorted(value for value, again in scores if not again)
+    below = [bisect.bisect_left(stayed, v) + bisect.bisect_right(stayed, v) for v in came]
+    return sum(below) / 2 / len(came) / len(stayed)
+
+
+def test_repeat_purchases_are_foreseen(spark):
+    source = str(data_dir() / "sf0.1")
+    model = read_layers(spark, source).model
+    sales = customers._completed_purchases(model).where("purchase_date is not null").select(customers.F.col(customers.PERSON).alias("person"), "order_id", "purchase_date").distinct().collect()
+    cut = max(r.purchase_date for r in sales) - datetime.timedelta(180)
+    orders, latest = defaultdict(set), {}
+    for row in (r for r in sales if r.purchase_date <= cut):
+        orders[row.person].add(row.order_id)
+        latest[row.person] = max(latest.get(row.person, row.purchase_date), row.purchase_date)
+    again = {r.person for r in sales if r.purchase_date > cut}
+    rows = catalog.repeat_purchase_chance(spark, source).collect()
+    assert {r.customer_unique_id: r.bought_again for r in rows} == {person: person in again for person in latest} and len(rows) == len(latest)
+    plain = _ranked_right([((len(orders[p]), latest[p]), p in again) for p in latest])
+    assert _ranked_right([(r.repeat_probability, r.bought_again) for r in rows]) > plain - 0.02
+    assert 0.7 < sum(r.repeat_probability for r in rows) / sum(r.bought_again for r in rows) < 1.4
+
+
+def test_nobody_to_foresee(spark, scratch):
+    layers = read_layers(spark, str(data_dir() / "sf0.001"))
+    empty = {name: layers.tables[name].where("false") for name in Model.TABLES}
+    assert customers.repeat_purchase_chance(Model.from_tables(empty), scratch).count() == 0
