@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Addresses under one ruled host that are swept together, at least.
 CELL_ROWS = 4096
+#: Ruled hosts that are sent to every task, at most; more are joined by sorting.
+HOSTS_SENT = 50_000
 #: Sorts behind every continuation of a text: no UTF-8 text has this byte.
 BEHIND = b"\xff"
 
@@ -99,7 +101,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     known = rules.select(_ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict").where("host <> ''")
     known = known.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     known = known.select(F.array_join(_labels("host"), ".").alias("under"), F.struct("host", "path", "verdict").alias("rule"))
-    longest = known.agg(F.max(F.size(F.split("under", r"\.")))).first()[0] or 0
+    longest, ruled = known.agg(F.max(F.size(F.split("under", r"\."))), F.countDistinct("under")).first()
+    longest = longest or 0
 
     # An address once for each of its host's endings that a rule could name.
     parents = F.transform(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(longest))), lambda n: F.array_join(F.slice("labels", 1, n), "."))
@@ -111,6 +114,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     rules_of = known.groupBy("under").agg(F.count("*").alias("rules"))
     cells = F.ceil(F.col("places") / F.greatest("rules", F.lit(CELL_ROWS))).cast("int")
     hosts = places.groupBy("under").agg(F.count("*").alias("places")).join(rules_of, "under").select("under", cells.alias("cells"))
+    hosts = F.broadcast(hosts) if ruled <= HOSTS_SENT else hosts
     places = places.join(hosts, "under").withColumn("cell", _cell(F.pmod(F.hash("host", "path"), "cells")))
     known = known.join(hosts, "under").withColumn("number", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).withColumn("cell", _cell(F.col("number")))
 
