@@ -2,7 +2,9 @@
 
 Simple rules catch texts that are too short or mostly repetition.  For the
 rest, a minimum-covariance-determinant estimate describes the bulk of each
-group of documents, and those far from it by Mahalanobis distance go.
+group of documents, and those far from it by Mahalanobis distance go.  The
+fewer documents a group has, the more its estimate leans on that of the whole
+corpus, so no verdict hangs on a group passing some size.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ CHI2_MEDIAN = 4.351
 #: Its 0.9999 quantile: one in 10,000 documents of a normal bulk lies farther out.
 CHI2_FAR = 25.745
 #: Share of a group's rows that its estimate rests on, and how often it is refined.
-BULK, STEPS = 0.75, 3
-#: Groups with fewer rows are judged together.
-LEAST_ROWS = 50
+BULK, STEPS = 0.75, 4
+#: Estimates are begun from the group's medians and from this many samples of its rows; the best counts.
+SAMPLES = 2
+#: The whole corpus weighs as much in a group's estimate as this many rows, and ``LEAST_SPREAD`` in the corpus's own.
+LEANING_ROWS = 50
+#: A group's rows are joined to its estimate in so many parts.
+PARTS = 32
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -83,8 +89,8 @@ def judge(documents: DataFrame, least_words: int = 10, most_repeated: float = 0.
     ``most_repeated`` of them in repeated windows.  Other documents are kept
     unless their squared distance from the bulk of their language and source
     exceeds ``cutoff``, on the scale of a chi-squared value with five degrees
-    of freedom.  Documents of groups under 50 rows are judged together, and
-    kept if even those are fewer.  NULL is a language or source like any other.
+    of freedom.  NULL is a language or source like any other.  Rows that share
+    a ``doc_id`` or have none are judged one by one; other columns are ignored.
     """
     stats = text_statistics(documents).checkpoint()
     share = F.lit(100) * F.col("n_repeat_words") > F.lit(round(100 * most_repeated)) * F.col("n_words")
@@ -97,59 +103,95 @@ def judge(documents: DataFrame, least_words: int = 10, most_repeated: float = 0.
         F.sqrt(F.col("n_dup_lines") / n),
         F.sqrt(F.col("n_repeat_words") / n),
     ]
-    values = stats.select("doc_id", "lang", "source", *STATISTICS, "base_failed", *(v.alias(f"x{i}") for i, v in enumerate(transformed)))
-    own = F.concat_ws("\t", *(F.coalesce(F.concat(F.lit("="), name), F.lit("")) for name in ("lang", "source")))
-    values = values.withColumn("own", own)
-    large = values.filter("not base_failed").groupBy("own").count().filter(F.col("count") >= LEAST_ROWS).select("own", F.col("own").alias("cell"))
-    values = values.join(large, "own", "left").fillna("", ["cell"]).drop("own")
-    estimate = _bulk_estimate(values.filter("not base_failed"))
-    judged = values.join(estimate, "cell", "left").withColumn("distance", _distance() / F.col("scale"))
-    far = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) > cutoff)
+    cell = F.concat_ws("\t", *(F.coalesce(F.concat(F.lit("="), name), F.lit("")) for name in ("lang", "source")))
+    values = stats.select("doc_id", *STATISTICS, "base_failed", cell.alias("cell"), F.array(*transformed).alias("x"))
+    passed = values.filter("not base_failed").select("cell", "x")
+    corpus = minimum_determinant(passed.select(F.lit("").alias("cell"), "x"))
+    estimates = lean(minimum_determinant(passed), corpus)
+    measured = with_estimate(passed, estimates).select("cell", _distance().alias("distance"))
+    # The bulk's covariance is too small for the whole; the median distance tells by how much.
+    excess = F.percentile_approx("distance", 0.5) / CHI2_MEDIAN
+    weight = F.count("*") / (F.count("*") + LEANING_ROWS)
+    scales = measured.groupBy("cell").agg(F.greatest(weight * excess + (1 - weight), F.lit(1.0)).alias("scale"))
+    estimates = estimates.join(scales, "cell").checkpoint()
+    far = ~F.col("base_failed") & (F.coalesce(_distance() / F.col("scale"), F.lit(0.0)) > cutoff)
+    judged = with_estimate(values, estimates)
     return judged.select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~far).alias("kept"))
 
 
 def _distance():
     """Squared Mahalanobis distance of ``x`` from ``center`` under ``precision``."""
     size = len(LEAST_SPREAD)
-    away = [F.col(f"x{i}") - F.col("center")[i] for i in range(size)]
+    away = [F.col("x")[i] - F.col("center")[i] for i in range(size)]
     return sum(F.col("precision")[i * size + j] * away[i] * away[j] for i in range(size) for j in range(size))
 
 
-def _bulk_estimate(values: DataFrame) -> DataFrame:
-    """``center``, ``precision`` and ``scale`` of each cell, by concentration steps over all its rows.
+def with_estimate(values: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Left join on ``cell``; the rows of a frequent cell are spread over ``PARTS`` keys."""
+    part = F.pmod(F.xxhash64("x"), F.lit(PARTS)).cast("int")
+    copies = estimates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return values.withColumn("part", part).join(copies, ["cell", "part"], "left").drop("part")
 
-    Each step keeps the closest ``BULK`` of the rows and estimates anew, which
-    never increases the determinant of their covariance.
-    """
-    size = len(LEAST_SPREAD)
+
+def _moments() -> list:
+    """Rows, mean and covariance of ``x``."""
+    size = range(len(LEAST_SPREAD))
+    mean = F.array(*(F.avg(F.col("x")[i]) for i in size))
+    covariance = F.array(*(F.covar_pop(F.col("x")[i], F.col("x")[j]) for i in size for j in size))
+    return [F.count("*").alias("rows"), mean.alias("center"), covariance.alias("covariance")]
+
+
+def _inverted(estimates: DataFrame) -> DataFrame:
+    """Add ``precision`` and ``determinant`` of each covariance, no spread being less than ``LEAST_SPREAD``."""
     floor = np.diag(np.square(LEAST_SPREAD))
-    names = [f"x{i}" for i in range(size)]
-    middle = values.groupBy("cell").agg(F.count("*").alias("rows"), *(F.percentile_approx(x, 0.5).alias(x) for x in names)).filter(F.col("rows") >= LEAST_ROWS)
-    start = np.linalg.inv(4 * floor).ravel().tolist()
-    estimate = middle.select("cell", F.array(*names).alias("center"), F.array(*map(F.lit, start)).alias("precision"))
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matrices = [np.linalg.inv(np.reshape(c, (size, size)) + floor).ravel().tolist() for c in batch["covariance"]]
-            yield batch[["cell", "center"]].assign(precision=matrices)
+            matrices = [np.reshape(c, floor.shape) + floor for c in batch["covariance"]]
+            yield batch.assign(precision=[np.linalg.inv(m).ravel().tolist() for m in matrices], determinant=[float(np.linalg.det(m)) for m in matrices])
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in estimates.dtypes)
+    return estimates.mapInPandas(invert, f"{kinds}, precision array<double>, determinant double")
 
-    for _ in range(STEPS):
-        near = _nearest(values, estimate, BULK)
-        moments = near.groupBy("cell").agg(
-            F.array(*map(F.avg, names)).alias("center"), F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance")
-        )
-        estimate = moments.mapInPandas(invert, "cell string, center array<double>, precision array<double>").checkpoint()
-    distances = values.join(estimate, "cell").select("cell", _distance().alias("distance"))
-    # The bulk's covariance is too small for the whole; the median distance tells by how much.
-    scale = distances.groupBy("cell").agg(F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    return estimate.join(scale, "cell")
 
+def minimum_determinant(values: DataFrame) -> DataFrame:
+    """``center`` and ``covariance`` of the ``BULK`` of each cell's rows that is packed most densely, and all its ``rows``.
 
-def _nearest(values: DataFrame, estimate: DataFrame, share: float) -> DataFrame:
-    """The given share of each cell's rows closest to its center."""
-    measured = values.join(estimate, "cell").withColumn("distance", _distance())
-    limits = measured.groupBy("cell").agg(F.percentile_approx("distance", share).alias("limit"))
-    return measured.join(limits, "cell").filter("distance <= limit")
+    The search begins from several estimates: the cell's medians, and samples
+    of its rows picked by a hash.  Each step keeps the rows closest to an
+    estimate and estimates anew, which never increases the determinant of
+    their covariance.  The smallest determinant counts in the end.
+    """
+    size = range(len(LEAST_SPREAD))
+    median = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in size))
+    wide = F.array(*map(F.lit, (4 * np.diag(np.square(LEAST_SPREAD))).ravel().tolist()))
+    totals = values.groupBy("cell").agg(F.count("*").alias("total"), median.alias("center"))
+    sample = (F.pmod(F.xxhash64("x"), F.lit(SAMPLES)) + 1).cast("int").alias("start")
+    sampled = values.groupBy("cell", sample).agg(*_moments()).select("cell", "start", "center", "covariance")
+    starts = totals.select("cell", F.lit(0).alias("start"), "center", wide.alias("covariance")).union(sampled)
+    estimates = _inverted(starts).checkpoint()
+    for _ in range(STEPS):
+        # Every row meets all estimates of its cell.
+        each = estimates.groupBy("cell").agg(F.collect_list(F.struct("start", "center", "precision")).alias("estimates"))
+        met = with_estimate(values, each).select("cell", "x", F.inline("estimates")).withColumn("distance", _distance())
+        limits = met.groupBy("cell", "start").agg(F.percentile_approx("distance", BULK).alias("limit"))
+        limits = limits.groupBy("cell").agg(F.map_from_entries(F.collect_list(F.struct("start", "limit"))).alias("limits"))
+        near = with_estimate(met, limits).filter(F.col("distance") <= F.col("limits")[F.col("start")])
+        estimates = _inverted(near.groupBy("cell", "start").agg(*_moments())).checkpoint()
+    best = estimates.groupBy("cell").agg(F.min_by(F.struct("center", "covariance"), F.struct("determinant", "start")).alias("best"))
+    return best.join(totals.select("cell", "total"), "cell").select("cell", F.col("total").alias("rows"), "best.*")
+
+
+def lean(estimates: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Mean of each cell's estimate, weighed by its rows, and the corpus's, which weighs ``LEANING_ROWS``."""
+    corpus = corpus.select(F.col("center").alias("usual_center"), F.col("covariance").alias("usual_covariance"))
+    weight = F.col("rows") / (F.col("rows") + LEANING_ROWS)
+
+    def mean(name: str):
+        return F.zip_with(name, f"usual_{name}", lambda own, usual: weight * own + (1 - weight) * usual).alias(name)
+
+    # The corpus has a single estimate.
+    return _inverted(estimates.crossJoin(F.broadcast(corpus)).select("cell", mean("center"), mean("covariance"))).select("cell", "center", "precision").checkpoint()
 
 
 def judged_documents(spark, source: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from emporium.llm.quality_rules import judge, judged_documents, text_statistics
+from emporium.llm.quality_rules import BULK, LEAST_SPREAD, judge, judged_documents, minimum_determinant, text_statistics
 from tests.conftest import data_dir
 from tests.llm.corpus import by_id, documents, odd_texts
 
@@ -42,6 +44,35 @@ def test_outliers_go_and_the_bulk_stays(spark):
     assert [got[i].base_failed for i in (399, 400, 409, 410)] == [False, False, True, True]
 
 
+def test_determinant_is_near_the_smallest(spark):
+    """Of all subsets of a small group, few are packed more densely than the one found."""
+    rng = np.random.default_rng(5)
+    groups = {}
+    for number in range(6):
+        bulk, others = rng.normal(0, 1, (9, 5)), rng.normal(6, 1, (3, 5))
+        groups[f"g{number}"] = np.concatenate([bulk, others])
+    rows = [(cell, x.tolist()) for cell, values in groups.items() for x in values]
+    found = {r.cell: r for r in minimum_determinant(spark.createDataFrame(rows, "cell string, x array<double>")).collect()}
+    floor = np.diag(np.square(LEAST_SPREAD))
+    for cell, values in groups.items():
+        size = round(BULK * len(values))
+        every = sorted(np.linalg.det(np.cov(values[list(chosen)].T, bias=True) + floor) for chosen in itertools.combinations(range(len(values)), size))
+        determinant = np.linalg.det(np.reshape(found[cell].covariance, (5, 5)) + floor)
+        assert found[cell].rows == 12 and determinant <= every[len(every) // 20]
+
+
+def test_verdicts_do_not_jump_with_the_size_of_a_group(spark):
+    """The same outlier goes from a small source as from a large one."""
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    good = lambda: " ".join(word() for _ in range(rng.randrange(40, 400)))
+    sizes = [1, 2, 10, 48, 49, 50, 51, 200]
+    rows = [(i, good(), "en", f"s{size}") for size in sizes for i in range(size)]
+    rows += [(-size, " ".join(word() + "%%%" for _ in range(100)), "en", f"s{size}") for size in sizes]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.filter("not kept").collect()} == {-size for size in sizes}
+
+
 def test_few_rows_are_not_judged_and_empty_table(spark):
     few = documents(spark, [" ".join(f"{c}{i}%%" for i in range(30)) for c in "abc"])
     assert all(r.kept for r in judge(few).collect())
