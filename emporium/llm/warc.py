@@ -36,7 +36,7 @@ def archive_pages(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revi
     The payload is the html in UTF-8; NULL is empty.  Of equal payloads of at
     least ``min_revisit_bytes``, the page with the smallest ``page_id`` is a
     response and the others refer to it; smaller payloads are always
-    responses.  ``date`` is the records' WARC-Date.  Archives hold about
+    responses.  A page without id refers to one with, and is a response if there is none.  ``date`` is the records' WARC-Date.  Archives hold about
     ``archive_bytes`` of records.  Rows that repeat a ``page_id`` have records
     of their own; an empty table gives no archive.  Other columns are ignored.
     """
@@ -44,8 +44,8 @@ def archive_pages(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revi
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     firsts = hashed.filter(F.col("size") >= min_revisit_bytes).groupBy("digest", "size").agg(F.min("page_id").alias("first"))
     marked = hashed.join(firsts, ["digest", "size"], "left")
-    is_revisit = F.col("first") != F.col("page_id")
-    rows = marked.select("page_id", "url", "digest", "size", F.when(is_revisit, F.col("first")).alias("refers_to"), F.when(~F.coalesce(is_revisit, F.lit(False)), F.col("payload")).alias("payload"))
+    is_revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
+    rows = marked.select("page_id", "url", "digest", "size", F.when(is_revisit, F.col("first")).alias("refers_to"), F.when(~is_revisit, F.col("payload")).alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -89,20 +89,20 @@ def _archive(part: int, number: int, records: list[bytes]) -> pa.RecordBatch:
 
 
 def pack_records(records: list[bytes]) -> bytes:
-    """Compress each record with a dictionary trained on them; too few records have none."""
+    """Compress each record with a dictionary trained on them; of too few to learn from, it is the records' own bytes."""
     step = max(1, sum(map(len, records)) // TRAINING_BYTES)
     sample = records[::step]
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=256, d=8)
     except zstandard.ZstdError:
-        dictionary = None
+        dictionary = zstandard.ZstdCompressionDict(b"".join(sample)[:DICTIONARY_BYTES])
     writer = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=True)
-    head = b"" if dictionary is None else struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes()
+    head = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes()
     return head + b"".join(map(writer.compress, records))
 
 
 def unpack_records(content: bytes) -> Iterator[bytes]:
-    """The records of an archive, one frame after another."""
+    """The records of an archive, one frame after another; one without a dictionary can be read too."""
     view, at, dictionary = memoryview(content), 0, None
     if len(content) >= 8 and (head := struct.unpack("<II", view[:8]))[0] == DICTIONARY_MAGIC:
         at = 8 + head[1]

@@ -34,7 +34,10 @@ def test_records_are_separate_frames_behind_a_dictionary():
     packed = pack_records(records)
     assert packed[:4] == b"\x5d\x2a\x4d\x18"
     assert list(unpack_records(packed)) == records
-    assert list(unpack_records(pack_records([b"one"]))) == [b"one"]
+    few = [f"WARC/1.1 WARC-Type: response number {i}".encode() for i in range(3)]
+    assert pack_records(few)[:4] == packed[:4]
+    for some in (few, few[:1], [b"one"]):
+        assert list(unpack_records(pack_records(some))) == some
     with pytest.raises(ValueError):
         list(unpack_records(packed[:-3]))
 
@@ -43,4 +46,4 @@ def test_empty_table_and_missing_ids(spark):
     schema = "page_id long, url string, html string"
     assert read_archives(archive_pages(spark.createDataFrame([], schema))).count() == 0
     rows = read_archives(archive_pages(spark.createDataFrame([(None, None, "a"), (3, None, "a"), (3, None, "a")], schema))).collect()
-    assert sorted((str(r.page_id), r.record_type) for r in rows) == [("3", "response"), ("3", "response"), ("None", "response")]
+    assert sorted((str(r.page_id), r.record_type) for r in rows) == [("3", "response"), ("3", "response"), ("None", "revisit")]
