@@ -1,7 +1,7 @@
 """Find benchmark items in documents, even with other numbers, names or units.
 
 Words become *templates*: numbers, names and units turn into placeholders of
-their type.  A capitalised word that opens a sentence may be a name or not, so
+their type, one for a whole number or name however it is written.  A capitalised word that opens a sentence may be a name or not, so
 it is read both ways.  Windows of template words join by hash.  Along each
 alignment of an item and a document, a value of the item should always stand
 for the same value in the document; windows where it doesn't may match by
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.text_arrays import Buffer, PrefixHashes, buffers, byte_class, mix, utf8, words
+from emporium.llm.text_arrays import Buffer, PrefixHashes, Words, buffers, byte_class, byte_values, mix, utf8, words
 
 #: Units that may follow a number.
 UNITS = (
@@ -26,6 +27,11 @@ UNITS = (
     "hour hours minute minutes second seconds meter meters metre metres mile miles inch inches foot feet yard yards "
     "gram grams pound pounds liter liters litre litres cent cents dollar dollars euro euros percent"
 )
+#: Words that open sentences and are no part of a name behind them.
+OPENERS = (
+    "a an and after as at before but by during each every for from given how if in it most no of on once one since so "
+    "some suppose that the then there these this those to today two what when where which while who why with yesterday"
+)
 NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 #: Benchmark windows sent to every task at once, 8 bytes each; a larger benchmark takes several passes.
 WINDOWS_PER_PASS = 1 << 20
@@ -38,29 +44,76 @@ LOWER[65:91] += 32
 ENDS_SENTENCE = byte_class(b".!?:\n")
 
 
-def _unit_hashes() -> np.ndarray:
-    buffer = next(buffers([UNITS.encode()]))
-    return np.sort(words(buffer, byte_class(LETTERS), LOWER).hashes)
+@lru_cache(maxsize=4)
+def _known_hashes(listed: str) -> np.ndarray:
+    return np.sort(_split_words(next(buffers([listed.encode()]))).hashes)
+
+
+def _split_words(buffer: Buffer) -> Words:
+    """Runs of letters and digits; each Chinese or Japanese character is a word, as no spaces part them."""
+    found = words(buffer, byte_class(LETTERS), LOWER)
+    data = buffer.data
+    # These characters take three bytes in UTF-8, the first being E3 to E9.
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if not len(alone):
+        return found
+    inside = byte_class(LETTERS)[data]
+    cuts = np.union1d(np.r_[found.starts, alone, (alone + 3)], found.ends)
+    starts, ends = cuts[:-1], cuts[1:]
+    kept = inside[starts]
+    return _hashed(buffer, starts[kept], ends[kept])
+
+
+def _hashed(buffer: Buffer, starts: np.ndarray, ends: np.ndarray) -> Words:
+    hashes = mix(PrefixHashes(byte_values(1)[LOWER][buffer.data], 1).ranges(starts, ends))
+    return Words(starts, ends, np.searchsorted(buffer.ends, starts, side="right"), hashes)
+
+
+def _capitalised(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether a word begins with a capital that isn't followed by another; Latin, Greek and Cyrillic ones count."""
+    data = np.r_[data, np.zeros(3, np.uint8)]
+
+    def capital(at: np.ndarray) -> np.ndarray:
+        first, second = data[at], data[at + 1]
+        plain = (first >= 65) & (first <= 90)
+        latin = (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
+        greek = (first == 0xCE) & (second >= 0x91) & (second <= 0xA9)
+        return plain | latin | greek | (first == 0xD0) & (second >= 0x80) & (second <= 0xAF)
+
+    return capital(starts) & ~capital(starts + 1 + (data[starts] >= 0xC0))
+
+
+def _joined(buffer: Buffer, found: Words, with_next: np.ndarray) -> Words:
+    """Words with those marked joined to the one behind them, and what lies between."""
+    begins = np.r_[True, ~with_next]
+    ends = np.r_[~with_next, True]
+    return _hashed(buffer, found.starts[begins], found.ends[ends]) if with_next.any() else found
 
 
 def _templates(buffer: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash and template of each word, and whether it may be a name that opens a sentence.
 
-    A number starts with a digit.  A unit follows a number.  A name has one
-    leading capital, within a sentence.
+    A number starts with a digit, and goes on behind a point or comma.  A unit
+    follows a number.  A name is one or more words with one leading capital,
+    within a sentence.
     """
-    found = words(buffer, byte_class(LETTERS), LOWER)
-    data, starts = buffer.data, found.starts
-    template = found.hashes.copy()
-    if not len(starts):
-        return found.text, found.hashes, template, np.zeros(0, bool)
+    found, data = _split_words(buffer), buffer.data
+    if not len(found.starts):
+        return found.text, found.hashes, found.hashes.copy(), np.zeros(0, bool)
+    digit = (data[found.starts] >= 48) & (data[found.starts] <= 57)
+    between = np.where(found.starts[1:] - found.ends[:-1] == 1, data[found.ends[:-1]], 0)
+    found = _joined(buffer, found, digit[1:] & digit[:-1] & np.isin(between, [44, 46]))
+    between = np.where(found.starts[1:] - found.ends[:-1] == 1, data[found.ends[:-1]], 0)
+    capital = _capitalised(data, found.starts)
+    named = capital & ~np.isin(found.hashes, _known_hashes(OPENERS))
+    found = _joined(buffer, found, named[:-1] & capital[1:] & (between == 32) & (found.text[1:] == found.text[:-1]))
+    starts, template = found.starts, found.hashes.copy()
     is_number = (data[starts] >= 48) & (data[starts] <= 57)
-    upper = (data >= 65) & (data <= 90)
     ends = np.r_[0, np.cumsum(ENDS_SENTENCE[data])]
     begins = np.r_[True, (found.text[1:] != found.text[:-1]) | (ends[starts[1:]] > ends[found.ends[:-1]])]
-    capitalised = upper[starts] & ~upper[starts + 1]
+    capitalised = _capitalised(data, starts)
     is_name = capitalised & ~begins
-    is_unit = np.r_[False, is_number[:-1] & ~begins[1:]] & np.isin(found.hashes, _unit_hashes())
+    is_unit = np.r_[False, is_number[:-1] & ~begins[1:]] & np.isin(found.hashes, _known_hashes(UNITS))
     template[is_name], template[is_unit], template[is_number] = NAME, UNIT, NUMBER
     return found.text, found.hashes, template, capitalised & begins
 
@@ -178,12 +231,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, least
     items = template_windows(benchmark.filter("item_id is not null"), "item_id", "text", width).distinct().checkpoint()
     totals = items.groupBy("item_id").agg(F.countDistinct("plain").alias("total"))
     documents = documents.filter("doc_id is not null")
-    matched = [_matches(documents, items, hashes, width) for hashes in _passes(items)]
-    if not matched:
+    passes = [template_windows(documents, "doc_id", "text", width, only=hashes) for hashes in _passes(items)]
+    if not passes:
         return totals.join(documents.select("doc_id").limit(0)).select("doc_id", "item_id", F.lit(0.0).alias("share"), F.lit(0).cast("long").alias("longest_run"))
-    pairs = matched[0]
-    for more in matched[1:]:
-        pairs = pairs.union(more)
+    found = reduce(DataFrame.union, passes).select("doc_id", "at", "window", F.col("slots").alias("theirs")).checkpoint()
+    needed = F.least(F.ceil(least_share * F.col("total")), F.lit(least_run - width + 1))
+    telling = telling_windows(items, totals.select("item_id", (needed - 1).alias("spare")))
+    candidates = found.select("doc_id", "window").distinct().join(telling, "window").select("doc_id", "item_id").distinct()
+    match = F.struct("item_at", "plain", "named", "places", "slots", "theirs").alias("match")
+    pairs = candidates.join(found, "doc_id").join(items.withColumnRenamed("at", "item_at"), ["item_id", "window"])
+    pairs = pairs.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), match)
     aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("match").alias("matches"))
     kinds = dict(aligned.dtypes)
 
@@ -210,12 +267,20 @@ def _passes(items: DataFrame) -> Iterator[np.ndarray]:
             yield hashes
 
 
-def _matches(documents: DataFrame, items: DataFrame, hashes: np.ndarray, width: int) -> DataFrame:
-    """Windows that a document and an item share, with the values that replace each other."""
-    mine = template_windows(documents, "doc_id", "text", width, only=hashes).select("doc_id", "at", "window", F.col("slots").alias("theirs"))
-    other = items.withColumnRenamed("at", "item_at")
-    match = F.struct("item_at", "plain", "named", "places", "slots", "theirs").alias("match")
-    return mine.join(other, "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), match)
+def telling_windows(items: DataFrame, spare: DataFrame) -> DataFrame:
+    """``item_id`` and ``window`` by which each item's documents are looked for.
+
+    Windows that many items share, such as a usual way to open a question,
+    would pair all those items with every document that has them.  An accepted
+    document has more than ``spare`` different windows of its item, so that
+    many may be left out, the most shared ones first, and it is still found.
+    """
+    items = items.select("item_id", "plain", "window").distinct()
+    shared = items.groupBy("window").agg(F.countDistinct("item_id").alias("items"))
+    each = items.join(shared, "window").groupBy("item_id", "plain").agg(F.max("items").alias("items"))
+    place = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("items"), "plain"))
+    telling = each.withColumn("place", place).join(spare, "item_id").filter("items = 1 or place > spare")
+    return items.join(telling.select("item_id", "plain"), ["item_id", "plain"]).select("item_id", "window")
 
 
 def without_leaks(documents: DataFrame, leaks: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

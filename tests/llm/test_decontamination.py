@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from emporium.llm.decontamination import find_leaks
+import random
+
+from emporium.llm.decontamination import find_leaks, telling_windows, template_windows
 from tests.conftest import data_dir
 from tests.llm.corpus import documents
 
@@ -31,6 +33,36 @@ def test_names_may_open_a_sentence(spark):
     assert leaks(spark, [changed, lower, other], [item]) == {(0, 0), (1, 0)}
 
 
+def test_numbers_and_names_of_any_form(spark):
+    # Made up for the test.
+    item = "A shop sold 500 lamps to Tom Smith for 3 dollars each. How much more than 20 dollars did Tom Smith pay in Paris?"
+    changed = "A shop sold 1,200 lamps to Élodie for 2.5 dollars each. How much more than 1,050 dollars did Élodie pay in New York?"
+    other = "A shop bought 1,200 lamps from a friend of Élodie. Nobody knows how much more than 20 dollars they paid for them in New York."
+    assert leaks(spark, [changed, other], [item]) == {(0, 0)}
+
+
+def test_languages_without_spaces(spark):
+    # Made up for the test.
+    item = "小明有五个苹果，他又买了三个。请问他现在一共有多少个苹果？"
+    texts = [f"前言。{item}后记", "今天天气很好，我们去公园散步，然后回家吃饭看书。", item[:9]]
+    assert leaks(spark, texts, [item]) == {(0, 0)}
+
+
+def test_shared_openings_pair_no_items_with_all_documents(spark):
+    """Questions that begin alike are looked for by what comes after, and still all found."""
+    rng = random.Random(4)
+    tail = lambda: " ".join("".join(rng.choice("abcdefg") for _ in range(6)) for _ in range(12))
+    opening = "which of the following statements about the"
+    items = [f"{opening} {tail()}" for _ in range(60)]
+    texts = [f"{opening} {tail()}" for _ in range(60)] + items[:30]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    windows = template_windows(benchmark, "item_id", "text", 5)
+    spare = benchmark.selectExpr("item_id", "8L AS spare")
+    telling = telling_windows(windows, spare).groupBy("window").count()
+    assert telling.count() > 0 and telling.agg({"count": "max"}).first()[0] == 1
+    assert leaks(spark, texts, items) == {(60 + i, i) for i in range(30)}
+
+
 def test_one_contradiction_leaves_the_rest(spark):
     words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
     words[15], words[45] = "5", "5"
