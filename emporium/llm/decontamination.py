@@ -49,6 +49,11 @@ def _known_hashes(listed: str) -> np.ndarray:
     return np.sort(_split_words(next(buffers([listed.encode()]))).hashes)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _split_words(buffer: Buffer) -> Words:
     """Runs of letters and digits; each Chinese or Japanese character is a word, as no spaces part them."""
     found = words(buffer, byte_class(LETTERS), LOWER)
@@ -61,10 +66,7 @@ def _split_words(buffer: Buffer) -> Words:
     cuts = np.union1d(np.r_[found.starts, alone, (alone + 3)], found.ends)
     starts, ends = cuts[:-1], cuts[1:]
     kept = inside[starts]
-    return _hashed(buffer, starts[kept], ends[kept])
-
-
-def _hashed(buffer: Buffer, starts: np.ndarray, ends: np.ndarray) -> Words:
+    starts, ends = starts[kept], ends[kept]
     hashes = mix(PrefixHashes(byte_values(1)[LOWER][buffer.data], 1).ranges(starts, ends))
     return Words(starts, ends, np.searchsorted(buffer.ends, starts, side="right"), hashes)
 
@@ -83,11 +85,14 @@ def _capitalised(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return capital(starts) & ~capital(starts + 1 + (data[starts] >= 0xC0))
 
 
-def _joined(buffer: Buffer, found: Words, with_next: np.ndarray) -> Words:
-    """Words with those marked joined to the one behind them, and what lies between."""
-    begins = np.r_[True, ~with_next]
-    ends = np.r_[~with_next, True]
-    return _hashed(buffer, found.starts[begins], found.ends[ends]) if with_next.any() else found
+def _joined(found: Words, with_next: np.ndarray) -> Words:
+    """Words with those marked joined to the one behind them; their hashes give the whole one's."""
+    if not with_next.any():
+        return found
+    firsts = np.flatnonzero(np.r_[True, ~with_next])
+    place = np.arange(len(found.starts)) - np.repeat(firsts, np.diff(np.r_[firsts, len(found.starts)]))
+    hashes = np.bitwise_xor.reduceat(np.where(place > 0, mix(found.hashes + place.astype(np.uint64)), found.hashes), firsts)
+    return Words(found.starts[firsts], found.ends[np.r_[~with_next, True]], found.text[firsts], hashes)
 
 
 def _templates(buffer: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,18 +107,18 @@ def _templates(buffer: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         return found.text, found.hashes, found.hashes.copy(), np.zeros(0, bool)
     digit = (data[found.starts] >= 48) & (data[found.starts] <= 57)
     between = np.where(found.starts[1:] - found.ends[:-1] == 1, data[found.ends[:-1]], 0)
-    found = _joined(buffer, found, digit[1:] & digit[:-1] & np.isin(between, [44, 46]))
+    found = _joined(found, digit[1:] & digit[:-1] & ((between == 44) | (between == 46)))
     between = np.where(found.starts[1:] - found.ends[:-1] == 1, data[found.ends[:-1]], 0)
     capital = _capitalised(data, found.starts)
-    named = capital & ~np.isin(found.hashes, _known_hashes(OPENERS))
-    found = _joined(buffer, found, named[:-1] & capital[1:] & (between == 32) & (found.text[1:] == found.text[:-1]))
+    named = capital & ~_among(found.hashes, _known_hashes(OPENERS))
+    found = _joined(found, named[:-1] & capital[1:] & (between == 32) & (found.text[1:] == found.text[:-1]))
     starts, template = found.starts, found.hashes.copy()
     is_number = (data[starts] >= 48) & (data[starts] <= 57)
     ends = np.r_[0, np.cumsum(ENDS_SENTENCE[data])]
     begins = np.r_[True, (found.text[1:] != found.text[:-1]) | (ends[starts[1:]] > ends[found.ends[:-1]])]
     capitalised = _capitalised(data, starts)
     is_name = capitalised & ~begins
-    is_unit = np.r_[False, is_number[:-1] & ~begins[1:]] & np.isin(found.hashes, _known_hashes(UNITS))
+    is_unit = np.r_[False, is_number[:-1] & ~begins[1:]] & _among(found.hashes, _known_hashes(UNITS))
     template[is_name], template[is_unit], template[is_number] = NAME, UNIT, NUMBER
     return found.text, found.hashes, template, capitalised & begins
 
@@ -163,7 +168,7 @@ def template_windows(texts: DataFrame, key: str, text: str, width: int, only: np
                 inside = np.flatnonzero(number[width - 1 :] == number[:count])
                 for at, windows, plain, named in _readings(template, opener, inside, width):
                     if only is not None:
-                        hit = only[np.minimum(np.searchsorted(only, windows), len(only) - 1)] == windows
+                        hit = _among(windows, only)
                         at, windows, plain, named = at[hit], windows[hit], plain[hit], named[hit]
                     near = at[:, None] + offsets
                     replaced = (template[near] <= NAME) | ((named[:, None] << 1 >> (offsets + 1) & 1) > 0)

@@ -15,17 +15,14 @@ from collections.abc import Sequence
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.sources.storage import new_run_folder
-
 #: Levels that one builder completes, so it takes up to 2**12 nodes.
 LEVELS = 12
 #: Of the row number that Spark gives, these bits count within a partition.
 ROW_BITS = 33
 PROOF = "array<struct<left:boolean,digest:string>>"
-FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def record_digest(columns: Sequence[Column]) -> Column:
@@ -204,26 +201,18 @@ def _of_blocks(lower: DataFrame, log: DataFrame, above: DataFrame, levels: int)
     return extract_proofs(nodes, log, above, levels).select("tree", F.col("place").alias("block"), "proof")
 
 
-def audit(documents: DataFrame, folder: str, levels: int = LEVELS) -> DataFrame:
-    """Every document's leaf, roots and proof, and whether its record still leads to the root.
+def audit(leaves: DataFrame, folder: str, levels: int = LEVELS) -> DataFrame:
+    """Whether each record, as it is now, still leads to the root of the corpus as it was listed.
 
-    To show that changes are found, the record of every seventh document, by a
-    checksum of its id, is checked with one more character than it was listed
-    with; a NULL count stays.  Repeated rows and missing values are records
-    like others; columns besides ``FIELDS`` are ignored.
+    ``leaves`` has ``lang``, ``doc_id``, ``leaf`` (``record_digest`` of the
+    record as listed) and ``leaf_now`` (NULL if unchanged).  The manifest's logs
+    are stored in ``folder``.  Returns per record ``doc_id``, ``leaf``,
+    ``subroot``, ``root``, ``proof_sha256`` (a digest of the siblings on its
+    way), ``folded_root`` (where ``leaf_now`` leads) and ``verified``.
+    Repeated rows and missing ids are records like others.
     """
-    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
-    longer = [F.try_add("n_chars", F.lit(1)) if name == "n_chars" else F.col(name) for name in FIELDS]
-    leaves = documents.select(
-        "lang", "doc_id", record_digest([F.col(name) for name in FIELDS]).alias("leaf"), F.when(changed, record_digest(longer)).alias("changed_leaf")
-    )
     proven = build_manifest(leaves, folder, levels)
     others = F.array_join(F.transform("proof", lambda step: step["digest"]), "")
-    folded = fold(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    folded = fold(F.coalesce("leaf_now", "leaf"), F.col("proof"))
     result = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(others, 256).alias("proof_sha256"), folded.alias("folded_root"))
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-def audited_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The audit of every document, with the manifest's logs in the shared folder."""
-    return audit(spark.read.parquet(f"{source}/documents.parquet"), new_run_folder(spark, "manifest"))

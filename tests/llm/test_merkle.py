@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from emporium.llm.merkle import audit, audited_documents, build_manifest, grow, position, record_digest, siblings
+from emporium.llm.merkle import audit, build_manifest, grow, position, record_digest, siblings
 from tests.conftest import data_dir
 
 
@@ -83,11 +83,19 @@ def test_manifest_matches_plain_trees(spark, scratch, levels):
     rows = [(i, None if i % 5 == 0 else f"s{i % 3}", langs[i % len(langs)], None if i % 11 == 0 else i, [None, "", "text é\n", "long " * 9999][i % 4]) for i in range(150)]
     rows += [rows[7], rows[7], (8, "other", "en", 1, "again")]
     frame = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, source string, lang string, n_chars long, text string, tree string, place int")
-    found = audit(frame.repartition(5), scratch, levels)
+    found = audit(_leaves(frame.repartition(5)), scratch, levels)
     assert found.columns == ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
     assert sorted(map(tuple, found.collect())) == _expected(rows)
 
 
+def _leaves(documents):
+    """Records as listed, and every seventh, by a checksum of its id, with one more character now."""
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    now = record_digest([F.expr("n_chars + 1") if name == "n_chars" else F.col(name) for name in names])
+    changed = F.expr("crc32(string(doc_id)) % 7 = 0 and n_chars is not null")
+    return documents.select("lang", "doc_id", record_digest([F.col(name) for name in names]).alias("leaf"), F.when(changed, now).alias("leaf_now"))
+
+
 def test_no_documents(spark, scratch):
     leaves = spark.createDataFrame([], "lang string, doc_id long, leaf string")
     assert build_manifest(leaves, scratch).count() == 0
@@ -98,7 +106,7 @@ def test_record_digest(spark):
     assert row[0] == _hash("2:é2:12-")
 
 
-def test_sample_matches_plain_trees(spark):
-    source = str(data_dir() / "sf0.01")
-    rows = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "source", "lang", "n_chars", "text").collect()
-    assert sorted(map(tuple, audited_documents(spark, source).collect())) == _expected(list(map(tuple, rows)))
+def test_sample_matches_plain_trees(spark, scratch):
+    documents = spark.read.parquet(f"{data_dir()}/sf0.01/documents.parquet")
+    rows = documents.select("doc_id", "source", "lang", "n_chars", "text").collect()
+    assert sorted(map(tuple, audit(_leaves(documents), scratch).collect())) == _expected(list(map(tuple, rows)))
