@@ -72,12 +72,14 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, source: s
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
     """Cut passages that a document with a smaller ``doc_id`` has; texts without any stay as they are."""
     # Under names of their own, the other columns can't be mixed up with the operator's.
-    others = F.struct(*[F.col(f"`{name}`").alias(f"column{i}") for i, name in enumerate(documents.columns)])
-    kept = substring_dedup.remove_repeated_windows(documents.select("doc_id", "text", others.alias("given")), keep=("given",))
+    places = {name: f"column{i}" for i, name in enumerate(documents.columns) if name != "text"}
+    others = F.struct(*[F.col(f"`{name}`").alias(place) for name, place in places.items()])
+    kept = substring_dedup.remove_repeated_windows(documents.select("doc_id", "text", others.alias("given")), keep=("text", "given"))
     cut = F.col("n_removed") > 0
-    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    given = {name: F.col("given")[f"column{i}"] for i, name in enumerate(documents.columns)}
-    return kept.select(*[F.when(cut, changed[name]).otherwise(value).alias(name) if name in changed else value.alias(name) for name, value in given.items()])
+    columns = {name: F.col("given")[place] for name, place in places.items()}
+    columns["text"] = F.when(cut, F.col("kept_text")).otherwise(F.col("text"))
+    columns["n_chars"] = F.when(cut, F.length("kept_text").cast("long")).otherwise(columns["n_chars"])
+    return kept.select(*[columns[name].alias(name) for name in documents.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
