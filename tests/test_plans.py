@@ -138,10 +138,12 @@ def test_partitioned_facts_prune_by_purchase_date(spark, sample, scratch):
 
 
 # Windows allowed: per-category aggregates (bounded by the category lookup),
-# the k top sellers, per-person histories, days, and ranges of distinct values.
+# the k top sellers, per-person histories, days, ranges of distinct values, and a
+# seller's rows of one day.
 BOUNDED_WINDOWS = {
     "category_concentration", "top_sellers_by_revenue", "customer_cohort_retention",
     "category_cross_sell", "open_orders_by_day", "customer_rfm_scores",
+    "seller_score_at_purchase", "seller_backlog_at_purchase",
 }
 
 
@@ -150,6 +152,9 @@ def test_windows_only_over_bounded_or_partitioned_rows(spark, sample, name):
     plan = physical_plan(getattr(catalog, name)(spark, sample))
     if name not in BOUNDED_WINDOWS:
         assert "Window [" not in plan and "WindowGroupLimit" not in plan
+    if name.startswith("seller_") and name.endswith("_at_purchase"):
+        # Rows are dealt by seller and day, so a seller with many is spread.
+        assert re.search(r"hashpartitioning\(seller_id#\d+, __span#", plan)
 
 
 def test_hot_lookup_key_is_split_by_adaptive_execution(spark):

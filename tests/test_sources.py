@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from emporium.plans import catalog
 from emporium.plans import warehouse as wh
 from emporium.sources.raw import SchemaViolation, read_source, schema_violations
-from emporium.sources.storage import Warehouse
+from emporium.sources.storage import Warehouse, job_folder
 from tests.golden import GOLDEN_CSV, frame_from_csv, golden_raw
 
 
@@ -63,3 +65,15 @@ def test_csv_review_text_round_trips(spark, scratch):
     got = {r.review_id: r.review_comment_message for r in back.collect()}
     assert got == {f"r{i}": m for i, m in enumerate(messages)}
     assert back.where(F.col("review_comment_title").isNull()).count() == len(messages)
+
+
+def test_rerun_replaces_the_tables_of_a_job(spark, sample):
+    """Two runs leave one set of tables, and what the first returned still holds."""
+    root = Path(job_folder(spark, "build-staging-layer", sample).removeprefix("file:"))
+    first = catalog.build_staging_layer(spark, sample)
+    tables = sorted(p.name for p in root.parent.iterdir())
+    second = catalog.build_staging_layer(spark, sample)
+    assert sorted(p.name for p in root.parent.iterdir()) == tables
+    assert sorted(first.collect()) == sorted(second.collect())
+    stored = {p.name: spark.read.parquet(str(p)).count() for p in (root / "staging").iterdir()}
+    assert stored == {r.table_name: r.row_count for r in second.collect()}
