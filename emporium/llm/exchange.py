@@ -26,6 +26,9 @@ BLOCK_BYTES = 6 << 20
 
 MESSAGE = "block long, bucket long, payload binary"
 
+#: Distinct keys of a block, each with the smallest document that has it.
+KEYS = "block long not null, doc_id long not null, key long not null"
+
 
 def into_blocks(documents: DataFrame, columns: Sequence[str], block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Deal documents into blocks by ``doc_id``; returns them and the number of blocks.
@@ -45,6 +48,21 @@ def ask(blocks: DataFrame, question: Callable[[pa.Table], pa.Table], answer: Cal
     return asked.groupBy("bucket").applyInArrow(answer, MESSAGE)
 
 
+def repeated_keys(blocks: DataFrame, keys: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``(block, key)`` for each key of a block that a smaller document of another block has.
+
+    ``keys`` gives each distinct key of a block once, with the smallest
+    document that has it.  What a block sends doesn't depend on the size of
+    the corpus.  Keys are shuffled once, for both the grouping and the join:
+    both read all columns, none of which is ever NULL.
+    """
+    given = blocks.groupBy("block").applyInArrow(keys, KEYS).repartition("key")
+    owners = given.groupBy("key").agg(F.min("doc_id").alias("first"), (F.min("block") < F.max("block")).alias("is_shared"))
+    shared = owners.filter("is_shared").select(F.col("key").alias("shared_key"), "first")
+    known = given.join(shared.hint("shuffle_hash"), F.col("key") == F.col("shared_key"))
+    return known.filter("first < doc_id").select("block", "key")
+
+
 def resolve(blocks: DataFrame, answers: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Bring the answers back to their blocks."""
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)

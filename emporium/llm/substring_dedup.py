@@ -1,9 +1,10 @@
 """Remove passages of words that an earlier document already has.
 
 Every window of ``width`` consecutive words gets a Rabin-Karp hash.  Spark
-counts the hashes over the whole corpus; windows that also start in a document
+groups the hashes over the whole corpus; windows that also start in a document
 with a smaller ``doc_id`` are removed, and overlapping ones merge into maximal
-intervals.
+intervals.  Windows are told apart by 64 bits, so in a corpus of n windows one
+is mistaken for another with a chance of n in 2**64.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.exchange import BlockKeys, ask, into_blocks, known_keys, resolve
+from emporium.llm.exchange import into_blocks, repeated_keys, resolve
 from emporium.llm.text_arrays import Buffer, PrefixHashes, Words, buffers, covered, mix, utf8, words
 
 #: A missing doc_id counts as larger than any other.
@@ -36,14 +37,20 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, keep: Sequenc
     words; a NULL ``doc_id`` counts as larger than any other.
     """
     keep = [name for name in keep if name != "doc_id"]
-    blocks, count = into_blocks(documents, list(dict.fromkeys(["doc_id", "text", *keep])))
-
-    def question(table: pa.Table) -> pa.Table:
-        return _window_keys(table, width, count)[0].questions(table["block"][0].as_py())
-
-    def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, ids, parts = _window_keys(table, width, count)
-        known = keys.flags(answers)[keys.place] | (keys.owners[keys.place] < ids)
+    blocks, _ = into_blocks(documents, list(dict.fromkeys(["doc_id", "text", *keep])))
+
+    def distinct_windows(table: pa.Table) -> pa.Table:
+        keys, ids, _ = _windows(table, width)
+        _, example, owners = _first_owners(keys, ids)
+        # In the order of the text, neighbours have one document, which compresses well.
+        order = np.argsort(example)
+        block = np.full(len(order), table["block"][0].as_py(), np.int64)
+        return pa.table({"block": block, "doc_id": owners[order], "key": keys[example[order]]})
+
+    def apply(table: pa.Table, repeated: pa.Table) -> pa.Table:
+        keys, ids, parts = _windows(table, width)
+        place, example, owners = _first_owners(keys, ids)
+        known = np.isin(keys[example], repeated["key"].to_numpy())[place] | (owners[place] < ids)
         n_words, n_removed, removed, kept = [], [], [], []
         for buffer, found, starts in parts:
             gone = covered(starts[known[: len(starts)]], width, len(found.starts))
@@ -63,23 +70,29 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, keep: Sequenc
     kinds = dict(documents.dtypes)
     passed = "".join(f"`{name}` {kinds[name]}, " for name in ["doc_id", *keep])
     schema = passed + "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
-    return resolve(blocks, ask(blocks, question, known_keys(earlier=True)), apply, schema)
+    return resolve(blocks, repeated_keys(blocks, distinct_windows), apply, schema)
 
 
-def _window_keys(table: pa.Table, width: int, buckets: int) -> tuple[BlockKeys, np.ndarray, list[tuple[Buffer, Words, np.ndarray]]]:
-    """Keys of all windows, the document of each, and each buffer with its words and window starts."""
+def _windows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, list[tuple[Buffer, Words, np.ndarray]]]:
+    """Hashes of all windows, the document of each, and each buffer with its words and window starts."""
     ids = table["doc_id"].cast(pa.int64()).fill_null(LAST_ID).to_numpy()
-    parts, keys, spread, owners = [], [], [], []
+    parts, keys, owners = [], [], []
     for buffer in buffers(utf8(table["text"])):
         found = words(buffer)
         inside = found.text[width - 1 :] == found.text[: max(0, len(found.text) - width + 1)]
         starts = np.flatnonzero(inside)
-        keys.append(mix(PrefixHashes(found.hashes, 2).windows(width)[starts]))
-        spread.append(mix(PrefixHashes(found.hashes, 3).windows(width)[starts]))
+        keys.append(mix(PrefixHashes(found.hashes, 2).windows(width)[starts]).view(np.int64))
         owners.append(ids[buffer.first + found.text[starts]])
         parts.append((buffer, found, starts))
-    documents = np.concatenate(owners)
-    return BlockKeys(np.concatenate(keys), np.concatenate(spread), documents, buckets), documents, parts
+    return np.concatenate(keys), np.concatenate(owners), parts
+
+
+def _first_owners(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each key its number among the distinct ones; for each of those, one place and the smallest document."""
+    distinct, example, place = np.unique(keys, return_index=True, return_inverse=True)
+    owners = np.full(len(distinct), LAST_ID)
+    np.minimum.at(owners, place, documents)
+    return place, example, owners
 
 
 def _append(buffer: Buffer, found: Words, gone: np.ndarray, n_words: list, n_removed: list, removed: list, kept: list) -> None:
