@@ -26,8 +26,9 @@ BLOCK_BYTES = 6 << 20
 
 MESSAGE = "block long, bucket long, payload binary"
 
-#: Distinct keys of a block, each with the smallest document that has it.
-KEYS = "block long not null, doc_id long not null, key long not null"
+#: Distinct keys of a block; the second form has the smallest document with each.
+KEYS = "block long not null, key long not null"
+OWNED_KEYS = f"{KEYS}, doc_id long not null"
 
 
 def into_blocks(documents: DataFrame, columns: Sequence[str], block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -48,18 +49,29 @@ def ask(blocks: DataFrame, question: Callable[[pa.Table], pa.Table], answer: Cal
     return asked.groupBy("bucket").applyInArrow(answer, MESSAGE)
 
 
-def repeated_keys(blocks: DataFrame, keys: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """``(block, key)`` for each key of a block that a smaller document of another block has.
+def shared_keys(given: DataFrame) -> DataFrame:
+    """``(block, key)`` for each key that another block has too.
 
-    ``keys`` gives each distinct key of a block once, with the smallest
-    document that has it.  What a block sends doesn't depend on the size of
-    the corpus.  Keys are shuffled once, for both the grouping and the join:
-    both read all columns, none of which is ever NULL.
+    ``given`` has each distinct key of a block once.  What a block sends
+    doesn't depend on the size of the corpus.  Keys are shuffled once, for
+    both the grouping and the join: both read all columns, which must never be
+    NULL.
     """
-    given = blocks.groupBy("block").applyInArrow(keys, KEYS).repartition("key")
-    owners = given.groupBy("key").agg(F.min("doc_id").alias("first"), (F.min("block") < F.max("block")).alias("is_shared"))
+    dealt = given.select("block", "key").repartition("key")
+    blocks = dealt.groupBy("key").agg((F.min("block") < F.max("block")).alias("is_shared"))
+    shared = blocks.filter("is_shared").select(F.col("key").alias("shared_key"))
+    return dealt.join(shared.hint("shuffle_hash"), F.col("key") == F.col("shared_key")).select("block", "key")
+
+
+def repeated_keys(given: DataFrame) -> DataFrame:
+    """``(block, key)`` for each key that a smaller document of another block has.
+
+    As ``shared_keys``; ``doc_id`` is the smallest document of the block that has the key.
+    """
+    dealt = given.select("block", "doc_id", "key").repartition("key")
+    owners = dealt.groupBy("key").agg(F.min("doc_id").alias("first"), (F.min("block") < F.max("block")).alias("is_shared"))
     shared = owners.filter("is_shared").select(F.col("key").alias("shared_key"), "first")
-    known = given.join(shared.hint("shuffle_hash"), F.col("key") == F.col("shared_key"))
+    known = dealt.join(shared.hint("shuffle_hash"), F.col("key") == F.col("shared_key"))
     return known.filter("first < doc_id").select("block", "key")
 
 

@@ -3,21 +3,24 @@
 Every window of ``width`` consecutive words gets a Rabin-Karp hash.  Spark
 groups the hashes over the whole corpus; windows that also start in a document
 with a smaller ``doc_id`` are removed, and overlapping ones merge into maximal
-intervals.  Windows are told apart by 64 bits, so in a corpus of n windows one
+intervals.  A window can only repeat if the words inside it do, so the corpus
+is first asked for one shorter run of words in each window, which neighbouring
+windows mostly share; windows with a run that is unique are left out.  Windows are told apart by 64 bits, so in a corpus of n windows one
 is mistaken for another with a chance of n in 2**64.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.exchange import into_blocks, repeated_keys, resolve
-from emporium.llm.text_arrays import Buffer, PrefixHashes, Words, buffers, covered, mix, utf8, words
+from emporium.llm.exchange import KEYS, OWNED_KEYS, into_blocks, repeated_keys, resolve, shared_keys
+from emporium.llm.text_arrays import Buffer, PrefixHashes, Words, buffers, covered, mix, sliding_minimum, utf8, words
 
 #: A missing doc_id counts as larger than any other.
 LAST_ID = (1 << 63) - 1
@@ -39,23 +42,28 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, keep: Sequenc
     keep = [name for name in keep if name != "doc_id"]
     blocks, _ = into_blocks(documents, list(dict.fromkeys(["doc_id", "text", *keep])))
 
-    def distinct_windows(table: pa.Table) -> pa.Table:
-        keys, ids, _ = _windows(table, width)
-        _, example, owners = _first_owners(keys, ids)
+    def distinct_anchors(table: pa.Table) -> pa.Table:
+        anchors = np.unique(_windows(table, width).anchors)
+        return pa.table({"block": _constant(table["block"][0].as_py(), len(anchors)), "key": anchors})
+
+    def distinct_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
+        found = _windows(table, width)
+        asked = np.isin(found.anchors, shared["key"].to_numpy())
+        keys, documents = found.keys[asked], found.documents[asked]
+        _, example, owners = _first_owners(keys, documents)
         # In the order of the text, neighbours have one document, which compresses well.
         order = np.argsort(example)
-        block = np.full(len(order), table["block"][0].as_py(), np.int64)
-        return pa.table({"block": block, "doc_id": owners[order], "key": keys[example[order]]})
+        return pa.table({"block": _constant(table["block"][0].as_py(), len(order)), "key": keys[example[order]], "doc_id": owners[order]})
 
     def apply(table: pa.Table, repeated: pa.Table) -> pa.Table:
-        keys, ids, parts = _windows(table, width)
-        place, example, owners = _first_owners(keys, ids)
-        known = np.isin(keys[example], repeated["key"].to_numpy())[place] | (owners[place] < ids)
+        found = _windows(table, width)
+        place, example, owners = _first_owners(found.keys, found.documents)
+        known = np.isin(found.keys[example], repeated["key"].to_numpy())[place] | (owners[place] < found.documents)
         n_words, n_removed, removed, kept = [], [], [], []
-        for buffer, found, starts in parts:
-            gone = covered(starts[known[: len(starts)]], width, len(found.starts))
+        for buffer, split, starts in found.parts:
+            gone = covered(starts[known[: len(starts)]], width, len(split.starts))
             known = known[len(starts) :]
-            _append(buffer, found, gone, n_words, n_removed, removed, kept)
+            _append(buffer, split, gone, n_words, n_removed, removed, kept)
         columns = {name: table[name] for name in ["doc_id", *keep]}
         return pa.table(
             columns
@@ -70,21 +78,41 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, keep: Sequenc
     kinds = dict(documents.dtypes)
     passed = "".join(f"`{name}` {kinds[name]}, " for name in ["doc_id", *keep])
     schema = passed + "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
-    return resolve(blocks, repeated_keys(blocks, distinct_windows), apply, schema)
+    anchors = shared_keys(blocks.groupBy("block").applyInArrow(distinct_anchors, KEYS))
+    return resolve(blocks, repeated_keys(resolve(blocks, anchors, distinct_windows, OWNED_KEYS)), apply, schema)
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Hash, anchor and document of all windows, and each buffer with its words and window starts.
+
+    The anchor is the smallest hash among the runs of half as many words in the window.
+    """
+
+    keys: np.ndarray
+    anchors: np.ndarray
+    documents: np.ndarray
+    parts: list[tuple[Buffer, Words, np.ndarray]]
 
 
-def _windows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, list[tuple[Buffer, Words, np.ndarray]]]:
-    """Hashes of all windows, the document of each, and each buffer with its words and window starts."""
+def _windows(table: pa.Table, width: int) -> Windows:
     ids = table["doc_id"].cast(pa.int64()).fill_null(LAST_ID).to_numpy()
-    parts, keys, owners = [], [], []
+    half = (width + 1) // 2
+    parts, keys, anchors, owners = [], [], [], []
     for buffer in buffers(utf8(table["text"])):
         found = words(buffer)
         inside = found.text[width - 1 :] == found.text[: max(0, len(found.text) - width + 1)]
         starts = np.flatnonzero(inside)
-        keys.append(mix(PrefixHashes(found.hashes, 2).windows(width)[starts]).view(np.int64))
+        hashes = PrefixHashes(found.hashes, 2)
+        keys.append(mix(hashes.windows(width)[starts]).view(np.int64))
+        anchors.append(sliding_minimum(mix(hashes.windows(half)), width - half + 1)[starts].view(np.int64))
         owners.append(ids[buffer.first + found.text[starts]])
         parts.append((buffer, found, starts))
-    return np.concatenate(keys), np.concatenate(owners), parts
+    return Windows(np.concatenate(keys), np.concatenate(anchors), np.concatenate(owners), parts)
+
+
+def _constant(value: int, size: int) -> np.ndarray:
+    return np.full(size, value, np.int64)
 
 
 def _first_owners(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

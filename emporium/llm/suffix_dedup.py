@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from emporium.llm.exchange import MESSAGE, BlockKeys, ask, into_blocks, known_keys, messages, pack, resolve, unpack
 from emporium.llm.suffix_array import first_owners, leading_bytes
 from emporium.llm.substring_dedup import LAST_ID
-from emporium.llm.text_arrays import PrefixHashes, buffers, byte_values, mix, utf8
+from emporium.llm.text_arrays import PrefixHashes, buffers, byte_values, mix, sliding_minimum, utf8
 
 #: Windows in one stretch at most; splits long periodic text, whose windows all share an anchor.
 STRETCH = 1024
@@ -99,7 +99,7 @@ def _stretches(table: pa.Table, width: int, gram: int) -> Stretches:
     offset = 0
     for buffer in buffers(utf8(table["text"])):
         hashes = PrefixHashes(byte_values(1)[buffer.data])
-        smallest = _sliding_minimum(mix(hashes.windows(gram)), width - gram + 1)
+        smallest = sliding_minimum(mix(hashes.windows(gram)), width - gram + 1)
         last = np.maximum(buffer.ends - width + 1, buffer.starts)
         steps = np.zeros(len(buffer.data) + 1, np.int8)
         np.add.at(steps, buffer.starts, 1)
@@ -125,18 +125,6 @@ def _stretches(table: pa.Table, width: int, gram: int) -> Stretches:
     return Stretches(*(np.concatenate(column) for column in zip(*parts, strict=True)))
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of each ``width`` neighbours, by doubling."""
-    if len(values) < width:
-        return values[:0]
-    span = 1
-    while span * 2 <= width:
-        values = np.minimum(values[:-span], values[span:])
-        span *= 2
-    rest = width - span
-    return np.minimum(values[: len(values) - rest], values[rest:])
-
-
 def _anchor_keys(found: Stretches, buckets: int) -> BlockKeys:
     return BlockKeys(found.anchors, mix(found.anchors), found.documents, buckets)
 

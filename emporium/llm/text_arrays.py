@@ -148,6 +148,18 @@ def tokens(buffer: Buffer, classes: np.ndarray, seed: int = 1) -> Words:
     return Words(starts, ends, np.searchsorted(buffer.ends, starts, side="right"), hashes)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbours, by doubling."""
+    if len(values) < width:
+        return values[:0]
+    span = 1
+    while span * 2 <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(values[: len(values) - rest], values[rest:])
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a window of ``width`` that begins at one of ``starts``."""
     steps = np.zeros(size + 1, np.int32)
