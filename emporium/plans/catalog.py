@@ -26,6 +26,7 @@ from emporium.sources.storage import Warehouse, job_folder, new_run_folder
 from emporium.streaming.daily_reviews import run_daily_review_scores
 from emporium.streaming.daily_sales import run_daily_completed_sales
 from emporium.streaming.late_orders import run_late_order_alerts
+from emporium.streaming.sessions import run_user_visits
 
 
 def _checks(spark: SparkSession, source: str) -> QualityChecks:
@@ -143,6 +144,11 @@ def stream_late_order_alerts(spark: SparkSession, source: str) -> DataFrame:
     return run_late_order_alerts(spark, source, new_run_folder(spark, "late-order-alerts"))
 
 
+def stream_user_visits(spark: SparkSession, source: str) -> DataFrame:
+    """Visits of each user: events less than half an hour apart, with late events counted apart."""
+    return run_user_visits(spark, source, new_run_folder(spark, "user-visits"))
+
+
 # ----------------------------------------------------------------- staging
 
 

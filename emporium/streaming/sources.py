@@ -23,9 +23,10 @@ def read_stream(
     location: str | Mapping[str, str],
     table: str,
     max_files_per_trigger: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """A raw table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("latestFirst", False)
+    """A table as a stream of its files, oldest first; ``schema`` is for tables that aren't raw exports."""
+    reader = spark.readStream.schema(schema or RAW_SCHEMAS[table]).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(location, table))
