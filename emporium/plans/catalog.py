@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import model as model_ops
+from emporium.operators.sequences import step_losses, steps_reached
 from emporium.operators.slicing import count_entities, evaluate
 from emporium.plans import analyses, audience, customers, operations, profile, reports, sellers
 from emporium.plans import warehouse as wh
@@ -26,7 +27,7 @@ from emporium.sources.storage import Warehouse, job_folder, new_run_folder
 from emporium.streaming.daily_reviews import run_daily_review_scores
 from emporium.streaming.daily_sales import run_daily_completed_sales
 from emporium.streaming.late_orders import run_late_order_alerts
-from emporium.streaming.sessions import run_user_visits
+from emporium.streaming.sessions import EVENTS, run_user_visits
 
 
 def _checks(spark: SparkSession, source: str) -> QualityChecks:
@@ -85,6 +86,17 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     return profile.profile_columns(read_sources(spark, source))
 
 
+def purchase_path(spark: SparkSession, source: str) -> DataFrame:
+    """When each user signed up, then viewed, clicked and bought, as far as they got."""
+    events = spark.read.schema(EVENTS).parquet(f"{source}/events.parquet")
+    return steps_reached(events, ("signup", "view", "click", "purchase"))
+
+
+def purchase_path_losses(spark: SparkSession, source: str) -> DataFrame:
+    """How many users reach each step from signing up to buying."""
+    return step_losses(purchase_path(spark, source))
+
+
 def _raw(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_source(spark, source, table)
 
