@@ -19,12 +19,15 @@ filter context:
 Scale: additive contexts aggregate the fact by dimension key before each
 dimension lookup, so a hot seller or product is one row per task by the time
 it is joined.  Distinct counts go through an explicit (groups, entity) level,
-which spreads even a hot group over the shuffle by order or person.
+which spreads even a hot group over the shuffle by order or person.  Many
+evaluations over one model share their largest shuffles: see
+:func:`kept_by_order`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -102,10 +105,36 @@ DIMENSIONS: dict[str, Dimension] = {
 DATE_ATTRIBUTES = ("calendar_date", *CALENDAR_ATTRIBUTES)
 BASE_VIEW = {SALES: SALES, REVIEWS: REVIEWS, PAYMENTS: PAYMENTS}
 
+# What facts kept by order hold: their own columns, and attributes of the
+# customer.  Ids of products and sellers would cost more than they save.
+KEPT_COLUMNS: dict[str, tuple[str, ...]] = {
+    SALES: ("order_id", "purchase_date", "order_status_group", "price"),
+    REVIEWS: (
+        "order_id",
+        "purchase_date",
+        "total_delivery_days",
+        "days_vs_estimate",
+        "delivery_performance",
+        "is_late_delivery",
+        "review_score",
+    ),
+    PAYMENTS: (
+        "order_id",
+        "order_status_group",
+        "payment_count",
+        "total_payment_value",
+        "max_installments",
+        "payment_methods",
+    ),
+}
+KEPT_ATTRIBUTES = {SALES: ("customer_unique_id", "customer_state"), REVIEWS: ("customer_state",), PAYMENTS: ()}
+CUSTOMER_RECORDS = "__customer_records"
+
 
 class Model:
     """The model tables a measure can read, taken from a mapping by name
-    when first needed (a lazy mapping then plans only those tables)."""
+    when first needed (a lazy mapping then plans only those tables).
+    ``by_order`` holds facts prepared by :func:`kept_by_order`."""
 
     TABLES = (
         "fact_sales",
@@ -116,11 +145,12 @@ class Model:
         "dim_seller",
     )
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], by_order: Mapping[str, DataFrame] | None = None):
         missing = [t for t in self.TABLES if t not in tables]
         if missing:
             raise ValueError(f"model tables missing: {missing}")
         self._tables = tables
+        self.by_order = dict(by_order or {})
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Model:
@@ -170,6 +200,64 @@ class Model:
         return table.select(dim.key, *attributes)
 
 
+# ---------------------------------------------------- facts kept by order
+
+
+@contextmanager
+def kept_by_order(model: Model) -> Iterator[Model]:
+    """``model`` for many evaluations: the same results with less shuffling.
+
+    The columns that most measures read are looked up, shuffled by order and
+    persisted once per fact, so counting orders within any grouping needs no
+    shuffle of its own.  Evaluations that filter, or read other columns, use
+    the model's tables as before.  The kept rows are released at the end.
+    """
+    facts: dict[str, DataFrame] = {}
+    try:
+        for fact in KEPT_COLUMNS:
+            facts[fact] = _by_order(model, fact).persist()
+            facts[fact].count()  # plans can rely on the partitioning of stored rows only
+        yield Model(model._tables, facts)
+    finally:
+        for rows in facts.values():
+            rows.unpersist()
+
+
+def _by_order(model: Model, fact: str) -> DataFrame:
+    """A fact's kept columns, with the distinct records of each row's customer."""
+    rows, kept, attributes = model.view(fact), KEPT_COLUMNS[fact], KEPT_ATTRIBUTES[fact]
+    if attributes:
+        records = model.dimension(DIMENSIONS["customer"], attributes).groupBy("customer_id").agg(
+            F.collect_set(F.struct(*attributes)).alias(CUSTOMER_RECORDS)
+        )
+        rows = lookup_join(rows.select("customer_id", *kept), records, "customer_id", distinct=False)
+        kept = (*kept, CUSTOMER_RECORDS)
+    return rows.select(*kept).repartition("order_id")
+
+
+def _kept_rows(model: Model, ctx: _Context, leaves: Sequence[Leaf]) -> DataFrame | None:
+    """The context's rows with every attribute it reads, from the facts kept by
+    order; None if those don't suffice.  As in a lookup, a row comes once under
+    each distinct value of its customer's records."""
+    fact = VIEW_FACT[ctx.view]
+    if fact not in model.by_order or ctx.filters:
+        return None
+    rows = model.by_order[fact]
+    read = [*ctx.by, *[o.column for lf in leaves for o in lf.conditions], *[lf.column for lf in leaves if lf.column]]
+    others = [a for a in dict.fromkeys(read) if a not in rows.columns and a != PERSON]
+    dates = [a for a in others if a in DATE_ATTRIBUTES and "purchase_date" in rows.columns]
+    looked_up = [a for a in others if a not in dates]
+    # Two attributes would have to be paired as in the customer's records.
+    if len(looked_up) > 1 or not set(looked_up) <= set(KEPT_ATTRIBUTES[fact]):
+        return None
+    rows = rows.withColumns({a: _date_column(a) for a in dates})
+    people = {PERSON: "customer_unique_id"} if ctx.view == PEOPLE else {}
+    for name, attribute in {**people, **{a: a for a in looked_up}}.items():
+        values = F.array_distinct(F.col(CUSTOMER_RECORDS).getField(attribute))
+        rows = rows.withColumn(name, F.explode_outer(values))
+    return rows
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -281,6 +369,9 @@ def _compute_context(
     filters: Mapping[str, Any],
 ) -> DataFrame:
     """One context's aggregate: ``ctx.by`` + one column per leaf."""
+    kept = _kept_rows(model, ctx, leaves)
+    if kept is not None:
+        return _aggregate_rows(kept, ctx, leaves, names)
     rows = model.view(ctx.view)
     columns = rows.columns
     needed = list(dict.fromkeys([*ctx.by, *ctx.filters]))

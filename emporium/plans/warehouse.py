@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators.quality import row_counts
-from emporium.operators.slicing import Model
+from emporium.operators.slicing import Model, kept_by_order
 from emporium.plans.layers import model_layer, staging_layer
 from emporium.plans.quality import MODEL_ORDER, STAGING_ORDER, QualityChecks, WarehouseTables
 from emporium.plans.reports import REPORTS
@@ -117,6 +117,6 @@ def run_quality_suite(warehouse: Warehouse) -> QualityReport:
 def publish_report_datasets(warehouse: Warehouse) -> DataFrame:
     """Compute the sixteen report datasets from the stored model, replace
     each report table, and return ``report_name, row_count``."""
-    model = stored_model(warehouse)
-    warehouse.replace_all({name: build(model) for name, build in REPORTS.items()}, "reports")
+    with kept_by_order(stored_model(warehouse)) as model:
+        warehouse.replace_all({name: build(model) for name, build in REPORTS.items()}, "reports")
     return _counts(warehouse, "reports", REPORTS, label="report_name")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from emporium.operators.slicing import evaluate, restrict
+from emporium.operators.slicing import Model, evaluate, kept_by_order, restrict
 from emporium.plans.layers import read_layers
+from emporium.plans.reports import REPORTS
+from tests.helpers import as_bag
 
 
 def _row(frame):
@@ -40,3 +42,30 @@ def test_restrictions_keep_the_measures_own_filter_and_stay_apart(spark, sample)
     two = type(two)("second", two.fact, two.leaves, two.formula, two.dtype)
     row = _row(evaluate(model, [one, two]))
     assert (row["completed_orders_restricted"], row["second"]) == (n, m)
+
+
+def test_facts_kept_by_order_change_no_report(spark, sample):
+    tables = dict(read_layers(spark, sample).tables)
+    # Made up for the test: customers with several records, some of them
+    # without a state or a person, and facts without a customer.
+    known = tables["dim_customer"]
+    some = F.crc32("customer_id") % 5
+    moved = known.where(some < 3).withColumns(
+        {
+            "customer_state": F.when(some == 0, "XX").when(some == 1, F.col("customer_state")),
+            "customer_unique_id": F.when(some != 0, F.concat("customer_unique_id", F.lit("x"))),
+        }
+    )
+    tables["dim_customer"] = known.union(moved).union(moved)
+    for fact in ("fact_sales", "fact_reviews"):
+        missing = F.crc32("order_id") % 7 == 0
+        tables[fact] = tables[fact].withColumn("customer_id", F.when(~missing, F.col("customer_id")))
+    model = Model.from_tables({name: tables[name].localCheckpoint() for name in Model.TABLES})
+    with kept_by_order(model) as kept:
+        for name, report in REPORTS.items():
+            assert as_bag(report(kept).collect()) == as_bag(report(model).collect()), name
+        by = ["customer_unique_id", "customer_state"]
+        measures, filters = ["completed_orders", "completed_unique_customers"], {"customer_state": "XX"}
+        assert as_bag(evaluate(kept, measures, by).collect()) == as_bag(evaluate(model, measures, by).collect())
+        assert as_bag(evaluate(kept, measures, (), filters).collect()) == as_bag(evaluate(model, measures, (), filters).collect())
+    assert not any(rows.is_cached for rows in kept.by_order.values())

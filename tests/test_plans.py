@@ -97,6 +97,24 @@ def test_publish_and_quality_suite_run_on_a_stored_warehouse(spark, sample, scra
     assert report.profiles["dq_raw_counts"].count() == 7
 
 
+def test_reports_share_one_shuffle_of_the_orders(spark, sample, scratch):
+    plans = {}
+
+    class Watched(Warehouse):
+        def replace(self, df, layer, name):
+            if layer == "reports":
+                plans[name] = physical_plan(df)
+            return super().replace(df, layer, name)
+
+    warehouse = Watched(spark, f"{scratch}/wh")
+    wh.load_raw_layer(spark, sample, warehouse).collect()
+    wh.refresh_warehouse(warehouse).collect()
+    wh.publish_report_datasets(warehouse).collect()
+    by_order = r"Exchange hashpartitioning\([^)]*\border_id#[^)]*\), ENSURE_REQUIREMENTS"
+    assert len(plans) == 16
+    assert {name for name, plan in plans.items() if re.search(by_order, plan)} <= {"seller_performance"}
+
+
 def test_layers_are_catalog_namespaces(spark, sample, scratch):
     warehouse = Warehouse(spark, f"{scratch}/wh", namespace_prefix="t_")
     assert warehouse.create_layers() == ["t_raw", "t_staging", "t_analytics"]
