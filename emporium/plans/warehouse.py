@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators.quality import row_counts
 from emporium.operators.slicing import Model, kept_by_order
@@ -80,11 +81,12 @@ def model_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     """Full rebuild of staging, then analytics, from the raw layer; returns
     the row count of each of the fourteen rebuilt tables."""
-    build_staging_layer(warehouse)
-    build_dimensional_model(warehouse)
-    return _counts(warehouse, "staging", STAGING_ORDER, "staging.").unionByName(
-        _counts(warehouse, "analytics", MODEL_ORDER, "analytics.")
-    )
+    staging, analytics = build_staging_layer(warehouse), build_dimensional_model(warehouse)
+
+    def named(counts: DataFrame, layer: str) -> DataFrame:
+        return counts.withColumn("table_name", F.concat(F.lit(f"{layer}."), "table_name"))
+
+    return named(staging, "staging").unionByName(named(analytics, "analytics"))
 
 
 def stored_model(warehouse: Warehouse) -> Model:

@@ -7,8 +7,10 @@ import re
 
 import pytest
 
+from emporium.operators import quality
 from emporium.plans import catalog
 from emporium.plans import warehouse as wh
+from emporium.plans.quality import MODEL_ORDER, STAGING_ORDER
 from emporium.reference_sql import all_reference_sql
 from emporium.sources.storage import Warehouse
 from tests.helpers import as_bag
@@ -80,6 +82,23 @@ def test_second_refresh_changes_nothing(spark, sample, scratch):
     assert as_bag(warehouse.table("analytics", "fact_sales").collect()) == facts
 
 
+def test_refresh_counts_each_table_once(spark, sample, scratch, monkeypatch):
+    counted = []
+
+    def row_counts(tables, prefix=""):
+        counted.extend(tables)
+        return quality.row_counts(tables, prefix)
+
+    monkeypatch.setattr(wh, "row_counts", row_counts)
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    wh.load_raw_layer(spark, sample, warehouse)
+    counted.clear()
+    rows = wh.refresh_warehouse(warehouse).collect()
+    assert sorted(counted) == sorted([*STAGING_ORDER, *MODEL_ORDER])
+    assert [r.table_name for r in rows] == [f"staging.{n}" for n in STAGING_ORDER] + [f"analytics.{n}" for n in MODEL_ORDER]
+    assert all(r.row_count == warehouse.table(*r.table_name.split(".")).count() for r in rows)
+
+
 def test_calendar_has_no_gaps(spark, sample):
     rows = catalog.dim_date(spark, sample).collect()
     days = sorted(r.calendar_date for r in rows)
