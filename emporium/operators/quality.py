@@ -5,6 +5,9 @@ They follow plain SQL semantics rather than report conventions: counts over
 no rows are 0, comparisons with NULL are skipped, and a NULL fact key never
 matches a dimension.  All are built from aggregations with map-side
 combining, so a hot key costs one row per task before the shuffle.
+
+Counts and sums of a whole table are scalar subqueries.  Spark merges those of
+one query that read the same table, so any number of them cost a single scan.
 """
 
 from __future__ import annotations
@@ -20,16 +23,16 @@ from emporium.functions.aggregates import count_where
 
 def row_counts(tables: Mapping[str, DataFrame], prefix: str = "") -> DataFrame:
     """``table_name, row_count`` for each table, in the given order."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(prefix + name).alias("table_name"), "row_count"
-        )
+    counts = [
+        F.struct(F.lit(prefix + name).alias("table_name"), df.agg(F.count(F.lit(1))).scalar().alias("row_count"))
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _single_row(next(iter(tables.values()))).select(F.inline(F.array(*counts)))
+
+
+def _single_row(df: DataFrame) -> DataFrame:
+    """One row to attach values to, in the session of ``df``."""
+    return df.sparkSession.range(0, 1, 1, 1)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,12 +72,16 @@ def orphan_counts(
 
 
 def side_by_side(*rows: DataFrame) -> DataFrame:
-    """Combine one-row results into one row.  Each side is a single row, a
-    proven bound, so each is broadcast."""
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.crossJoin(F.broadcast(r))
-    return out
+    """Combine one-row results into one row."""
+    return _single_row(rows[0]).select(*[r.select(c).scalar().alias(c) for r in rows for c in r.columns])
+
+
+def evaluated_together(results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same results, computed now by one query, in which they share scans.
+    Only for results of a few rows, since they pass through the driver."""
+    rows = {name: df.agg(F.collect_list(F.struct("*")).alias(name)) for name, df in results.items()}
+    found = side_by_side(*rows.values()).first()
+    return {name: df.sparkSession.createDataFrame(found[name], df.schema) for name, df in results.items()}
 
 
 def reconcile_count(
@@ -110,12 +117,12 @@ def reconcile_sum(
 
 def violation_count(df: DataFrame, rule: Column, alias: str) -> DataFrame:
     """Number of rows breaking ``rule`` (rows where it is NULL are skipped)."""
-    return df.agg(count_where(rule).cast("bigint").alias(alias))
+    return side_by_side(df.agg(count_where(rule).cast("bigint").alias(alias)))
 
 
 def value_range(df: DataFrame, col: str, first: str, last: str) -> DataFrame:
     """Minimum and maximum of a column; NULL for an empty input."""
-    return df.agg(F.min(col).alias(first), F.max(col).alias(last))
+    return side_by_side(df.agg(F.min(col).alias(first), F.max(col).alias(last)))
 
 
 def distribution(df: DataFrame, cols: Sequence[str], alias: str) -> DataFrame:
@@ -133,6 +140,8 @@ def null_key_count(df: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
 
 def distinct_count(df: DataFrame, col: str, alias: str, where: Column | None = None) -> DataFrame:
     """Number of distinct non-NULL values of ``col``, optionally over the
-    rows satisfying ``where``; 0 when there are none."""
+    rows satisfying ``where``; 0 when there are none.  The values are told
+    apart first: merged into one scan, several such counts would hold the
+    values of all their columns at once."""
     rows = df if where is None else df.where(where)
-    return rows.agg(F.count_distinct(col).cast("bigint").alias(alias))
+    return rows.select(col).distinct().agg(F.count(col).cast("bigint").alias(alias))

@@ -241,6 +241,8 @@ class QualityChecks:
         "dq_customer_identity",
         "dq_model_summary",
     )
+    # Those of a few rows that come from plain counts and ranges.
+    TOTALS = ("dq_raw_counts", "dq_staging_counts", "dq_analytics_counts", "dq_purchase_range", "dq_calendar_range")
 
     def deviations(self) -> DataFrame:
         """``check, deviation, passed`` for the 26 checks with an expectation."""

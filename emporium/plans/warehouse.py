@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators.quality import row_counts
+from emporium.operators.quality import evaluated_together, row_counts
 from emporium.operators.slicing import Model, kept_by_order
 from emporium.plans.layers import model_layer, staging_layer
 from emporium.plans.quality import MODEL_ORDER, STAGING_ORDER, QualityChecks, WarehouseTables
@@ -109,11 +109,13 @@ def run_quality_suite(warehouse: Warehouse) -> QualityReport:
     checks = QualityChecks(
         WarehouseTables(raw_tables(warehouse), staging_tables(warehouse), model_tables(warehouse))
     )
-    written = warehouse.replace_all({**checks.profiles(), "check_summary": checks.deviations()}, "quality")
-    # One row per check, read now: a later run replaces the table.
-    summary = written.pop("check_summary")
-    summary = warehouse.spark.createDataFrame(summary.collect(), summary.schema)
-    return QualityReport(summary, written)
+    profiles = checks.profiles()
+    totals = {name: profiles[name] for name in checks.TOTALS}
+    totals = evaluated_together({**totals, "check_summary": checks.deviations()})
+    written = warehouse.replace_all({**profiles, **totals}, "quality")
+    # The rows themselves, not the table: a later run replaces it.
+    del written["check_summary"]
+    return QualityReport(totals["check_summary"], written)
 
 
 def publish_report_datasets(warehouse: Warehouse) -> DataFrame:

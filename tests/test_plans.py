@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.operators import quality
 from emporium.plans import catalog
@@ -116,6 +117,24 @@ def test_publish_and_quality_suite_run_on_a_stored_warehouse(spark, sample, scra
     assert report.profiles["dq_raw_counts"].count() == 7
 
 
+def test_measurements_of_a_table_share_a_scan(spark, sample):
+    def items():
+        return catalog.raw_order_items(spark, sample)
+
+    results = {
+        "counts": quality.row_counts({"items": items()}),
+        "sums": quality.reconcile_sum(items(), "price", "price", items(), "freight_value", "freight"),
+        "range": quality.value_range(items(), "price", "least", "most"),
+        "broken": quality.violation_count(items(), F.col("price") < 0, "negative"),
+    }
+    rows = quality.side_by_side(*[df.agg(F.collect_list(F.struct("*")).alias(name)) for name, df in results.items()])
+    found = rows.first()
+    assert len(set(re.findall(r"FileScan parquet \[[^]]*\]", physical_plan(rows)))) == 1
+    apart = {name: as_bag(df.collect()) for name, df in results.items()}
+    assert {name: as_bag(found[name]) for name in results} == apart
+    assert {name: as_bag(df.collect()) for name, df in quality.evaluated_together(results).items()} == apart
+
+
 def test_reports_share_one_shuffle_of_the_orders(spark, sample, scratch):
     plans = {}
 
