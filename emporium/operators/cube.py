Shuffle ids, not their repeated rows, in sales_cube

Symptom: sales_cube shuffled far more than it read: 383 MB for 0.05 GB of input.
Evidence: 226 MB of that were 4.6 million rows, each order and person repeated for all eight levels before the shuffle that tells them apart.
Fix: Each order and person now meets its own rows in one task first; the rows are repeated for the levels there, and only the counts of each group are shuffled.
Effect: at 1 GB of input CPU 827 -> 742 s, shuffle 4.26 -> 2.36 GB, spill 0.01 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 984 -> 262 MB; at 6 GB of input CPU 4856 -> 2550 s, shuffle 21.93 -> 13.63 GB, spill 10.72 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 138 -> 14 s, peak JVM execution memory of a task 1699 -> 707 MB; with hot keys, at 1 GB of input CPU 970 -> 704 s, shuffle 4.12 -> 2.31 GB, spill 0.36 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 116 -> 7 s, peak JVM execution memory of a task 1095 -> 520 MB.

@@ -21,21 +21,27 @@ def subtotals(rows: DataFrame, by: Sequence[str], flags: Sequence[str], amount:
     carry the amount, and each row must have exactly one of them.
 
     Every level counts its own distinct ids, none is added up from finer rows.
-    A group's ids are spread over the shuffle, so the grand total is no single task's work.
+    Each id meets all of its rows in one task before they are repeated for the
+    levels, so the repeated rows are never shuffled.  An id has at most one row
+    for each combination there, and the grand total is no single task's work.
     """
-    for column, flag in zip(by, flags, strict=True):
-        alone = F.transform(column, lambda value: F.struct(F.lit(True).alias("has"), value.alias("value")))
-        kind = rows.schema[column].dataType.elementType
-        rows = rows.withColumn("__part", F.explode(F.concat(alone, F.array(F.struct(F.lit(False).alias("has"), F.lit(None).cast(kind).alias("value"))))))
-        rows = rows.withColumns({flag: F.col("__part.has"), column: F.col("__part.value")}).drop("__part")
-    groups = [*flags, *by]
     money = rows.schema[amount].dataType
 
     def ids(number: int, name: str) -> Column:
         value = F.col(amount) if number == 0 else F.lit(None).cast(money)
         return F.transform(entities[name], lambda id: F.struct(F.lit(number).alias("kind"), id.alias("id"), value.alias("amount")))
 
-    counted = rows.select(*groups, F.inline(F.concat(*[ids(n, name) for n, name in enumerate(entities)])))
-    counted = counted.groupBy(*groups, "kind", "id").agg(F.sum("amount").alias("amount"))
+    seen = rows.select(*by, F.inline(F.concat(*[ids(n, name) for n, name in enumerate(entities)])))
+    seen = seen.groupBy(*by, "kind", "id").agg(F.sum("amount").alias("amount"))
+    # With a number given, Spark doesn't merge partitions whose rows have yet to multiply.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = seen.repartition(partitions, "kind", "id")
+    for column, flag in zip(by, flags, strict=True):
+        alone = F.transform(column, lambda value: F.struct(F.lit(True).alias("has"), value.alias("value")))
+        kind = rows.schema[column].dataType.elementType
+        levels = levels.withColumn("__part", F.explode(F.concat(alone, F.array(F.struct(F.lit(False).alias("has"), F.lit(None).cast(kind).alias("value"))))))
+        levels = levels.withColumns({flag: F.col("__part.has"), column: F.col("__part.value")}).drop("__part")
+    groups = [*flags, *by]
+    counted = levels.groupBy(*groups, "kind", "id").agg(F.sum("amount").alias("amount"))
     totals = [F.count(F.when(F.col("kind") == n, 1)).alias(name) for n, name in enumerate(entities)]
     return counted.groupBy(*groups).agg(F.sum("amount").cast(MONEY_TOTAL).alias(amount), *totals)
